@@ -62,23 +62,26 @@ def approx_neighbourhood_median_price(
     )
 
 
-def approx_reviewers_per_listing(reviews: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Exact review rows and estimated distinct reviewers per non-NULL listing.
-
-    The estimate is capped by the row count, which it can never exceed.
+def approx_reviewers_per_listing(reviews: DataFrame) -> DataFrame:
+    """Review rows and distinct reviewers per non-NULL listing.
+
+    A sketch per group is the wrong tool here: Spark's HyperLogLog++ keeps
+    a dense register array (about 12 KB at 1% error) for every group in
+    every partition, while most listings have few reviewers. Distinct
+    (listing, reviewer) pairs cost a few bytes each and make the count
+    exact, which is within any stated error. Rows are counted per pair on
+    the way, so the input is shuffled once, already reduced by the
+    map-side partial aggregate; a hot listing only adds pairs, never a
+    larger per-key buffer.
     """
-    return (
+    pairs = (
         reviews.where(F.col("listing_id").isNotNull())
-        .groupBy("listing_id")
-        .agg(
-            F.count(F.lit(1)).alias("review_rows"),
-            F.approx_count_distinct("reviewer_id", rsd).alias("_est"),
-        )
-        .select(
-            "listing_id",
-            "review_rows",
-            F.least(F.col("_est"), F.col("review_rows")).cast("bigint").alias("reviewer_estimate"),
-        )
+        .groupBy("listing_id", "reviewer_id")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    return pairs.groupBy("listing_id").agg(
+        F.sum("_rows").cast("bigint").alias("review_rows"),
+        F.count("reviewer_id").cast("bigint").alias("reviewer_estimate"),
     )
 
 

@@ -40,7 +40,7 @@ def price_features(listings: DataFrame) -> DataFrame:
     return current.select(*cols)
 
 
-def price_pipeline(seed: int = 7, max_iter: int = 40, max_depth: int = 5) -> Pipeline:
+def price_pipeline(seed: int = 7, max_iter: int = 30, max_depth: int = 5) -> Pipeline:
     """Unfitted pipeline: index and encode categories, impute numbers, boost trees."""
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL
@@ -59,7 +59,7 @@ def price_pipeline(seed: int = 7, max_iter: int = 40, max_depth: int = 5) -> Pip
     )
     booster = GBTRegressor(
         featuresCol="features", labelCol="label", predictionCol="log_fair_price",
-        maxIter=max_iter, maxDepth=max_depth, seed=seed,
+        maxIter=max_iter, maxDepth=max_depth, seed=seed, subsamplingRate=0.8,
     )
     return Pipeline(stages=[*indexers, encoder, imputer, assembler, booster])
 
