@@ -40,8 +40,16 @@ def price_features(listings: DataFrame) -> DataFrame:
     return current.select(*cols)
 
 
-def price_pipeline(seed: int = 7, max_iter: int = 30, max_depth: int = 5) -> Pipeline:
-    """Unfitted pipeline: index and encode categories, impute numbers, boost trees."""
+def price_pipeline(
+    seed: int = 7, max_iter: int = 30, max_depth: int = 3, min_leaf: int = 100, step: float = 0.1
+) -> Pipeline:
+    """Unfitted pipeline: index and encode categories, impute numbers, boost trees.
+
+    The booster is deliberately conservative (shallow trees, a small step,
+    a minimum leaf size and row subsampling): where attributes explain
+    little of the price, the estimate stays near the typical price instead
+    of fitting noise.
+    """
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL
     ]
@@ -60,6 +68,7 @@ def price_pipeline(seed: int = 7, max_iter: int = 30, max_depth: int = 5) -> Pip
     booster = GBTRegressor(
         featuresCol="features", labelCol="label", predictionCol="log_fair_price",
         maxIter=max_iter, maxDepth=max_depth, seed=seed, subsamplingRate=0.8,
+        stepSize=step, minInstancesPerNode=min_leaf,
     )
     return Pipeline(stages=[*indexers, encoder, imputer, assembler, booster])
 
