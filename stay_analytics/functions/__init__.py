@@ -12,8 +12,8 @@ from stay_analytics.functions.sentiment import (
     NEGATIVE_WORDS,
     POSITIVE_WORDS,
     sentiment_score,
-    word_occurrences,
-    word_runs,
+    vocabulary_matches,
+    word_hits,
 )
 from stay_analytics.functions.text import is_blank, is_not_blank, text_length
 
@@ -32,6 +32,6 @@ __all__ = [
     "price_number",
     "sentiment_score",
     "text_length",
-    "word_occurrences",
-    "word_runs",
+    "vocabulary_matches",
+    "word_hits",
 ]

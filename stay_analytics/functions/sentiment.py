@@ -7,12 +7,14 @@ there is no stemming or negation: ``not good`` scores 1, ``goodness`` 0 and
 ``café`` holds the run ``caf``. A NULL comment scores NULL; blank text
 scores 0.
 
-Everything stays in the JVM: one regex extraction per row and a fold over
-the resulting array, so no Python worker sits in the plan.
+Everything stays in the JVM: a run equal to a word is a regex match that
+touches no other ``a``-``z`` letter, so a score is two regex counts per
+comment and no Python worker sits in the plan.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -28,6 +30,7 @@ NEGATIVE_WORDS = (
     "horrible", "noisy", "poor", "terrible", "unpleasant",
 )
 
+# A word can equal a run only if it is made of the letters a-z.
 WORD_RUN_PATTERN = "[a-z]+"
 
 
@@ -35,16 +38,40 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def word_runs(comments: Column | str) -> Column:
-    """Array of maximal ``a``-``z`` runs of the lower-cased text; NULL stays NULL."""
-    return F.regexp_extract_all(F.lower(_col(comments)), F.lit(WORD_RUN_PATTERN), 0)
+def _word_set(words: Iterable[str]) -> list[str]:
+    """Distinct words that can equal a run; anything but ``a``-``z`` never can."""
+    return sorted({w for w in words if re.fullmatch(WORD_RUN_PATTERN, w)})
 
 
-def _word_set(words: Iterable[str]) -> list[str]:
-    out = sorted({w for w in words})
-    if not out:
-        raise ValueError("a sentiment word list must not be empty")
-    return out
+def vocabulary_pattern(words: Iterable[str]) -> str | None:
+    """Regex matching exactly the runs equal to one of ``words``, or None if none can.
+
+    A run is maximal, so a match must not touch another ``a``-``z`` letter
+    on either side. Runs never overlap, so the number of matches is the
+    number of runs equal to a word.
+    """
+    kept = _word_set(words)
+    if not kept:
+        return None
+    return "(?<![a-z])(" + "|".join(kept) + ")(?![a-z])"
+
+
+def word_hits(comments: Column | str, words: Iterable[str]) -> Column:
+    """Number of runs of the lower-cased text equal to one of ``words``; NULL stays NULL."""
+    c = _col(comments)
+    pattern = vocabulary_pattern(words)
+    if pattern is None:
+        return F.when(c.isNotNull(), F.lit(0))
+    return F.regexp_count(F.lower(c), F.lit(pattern))
+
+
+def vocabulary_matches(comments: Column | str, words: Iterable[str]) -> Column:
+    """Array of the runs of the lower-cased text that equal one of ``words``."""
+    c = _col(comments)
+    pattern = vocabulary_pattern(words)
+    if pattern is None:
+        return F.when(c.isNotNull(), F.array().cast("array<string>"))
+    return F.regexp_extract_all(F.lower(c), F.lit(pattern), 1)
 
 
 def sentiment_score(
@@ -54,20 +81,8 @@ def sentiment_score(
 ) -> Column:
     """Positive minus negative word occurrences, as FLOAT; NULL for NULL text.
 
-    A word in both lists counts +1 and -1, so it cancels out.
+    Two regex counts over the lower-cased text: no token array is built and
+    no lambda runs per token. A word in both lists counts +1 and -1, so it
+    cancels out.
     """
-    pos = [F.lit(w) for w in _word_set(positive)]
-    neg = [F.lit(w) for w in _word_set(negative)]
-    score = F.aggregate(
-        word_runs(comments),
-        F.lit(0),
-        lambda acc, t: acc
-        + F.when(t.isin(*pos), 1).otherwise(0)
-        - F.when(t.isin(*neg), 1).otherwise(0),
-    )
-    return score.cast("float")
-
-
-def word_occurrences(runs: Column, word: str) -> Column:
-    """Number of elements of a run array equal to ``word``."""
-    return F.size(F.filter(runs, lambda t: t == F.lit(word)))
+    return (word_hits(comments, positive) - word_hits(comments, negative)).cast("float")

@@ -20,7 +20,7 @@ from stay_analytics.functions.sentiment import (
     NEGATIVE_WORDS,
     POSITIVE_WORDS,
     sentiment_score,
-    word_runs,
+    vocabulary_matches,
 )
 from stay_analytics.operators.sql_snippets import PRICE_BAND_SQL, PRICE_NUM_SQL, SENTIMENT_SQL
 
@@ -192,17 +192,16 @@ def sentiment_word_counts(
 ) -> DataFrame:
     """Occurrences of every sentiment word over all comments, one row per word.
 
-    Each comment's runs are filtered to the vocabulary before exploding, so
-    only word hits become rows, and the count per word is partially
+    Only runs equal to a vocabulary word are extracted, so only word hits
+    become rows, and the count per word is partially
     aggregated in every partition. The vocabulary table (one row per word,
     a size fixed by the word lists) supplies zeros for words never seen.
     """
     pos = sorted(set(positive))
     neg = sorted(set(negative) - set(pos))
     vocabulary = [(w, "positive") for w in pos] + [(w, "negative") for w in neg]
-    words = [F.lit(w) for w, _ in vocabulary]
     hits = reviews.where(F.col("comments").isNotNull()).select(
-        F.explode(F.filter(word_runs("comments"), lambda t: t.isin(*words))).alias("word")
+        F.explode(vocabulary_matches("comments", [w for w, _ in vocabulary])).alias("word")
     )
     counts = hits.groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
     vocab_df = reviews.sparkSession.createDataFrame(vocabulary, "word string, polarity string")

@@ -54,7 +54,8 @@ def test_host_tenure_is_one_aggregate(spark, sf001_dir):
 def test_rankings_filter_listings_by_broadcast_top_ids(spark, sf001_dir):
     plan = physical(jobs.most_reviewed_listings(spark, sf001_dir))
     assert "LeftSemi" in plan
-    assert "Exchange hashpartitioning(id" not in plan
+    required = [ln for ln in plan.splitlines() if "Exchange hashpartitioning(" in ln and "ENSURE_REQUIREMENTS" in ln]
+    assert required and all("hashpartitioning(listing_id" in ln for ln in required)
 
 
 def test_review_summaries_aggregate_before_the_join(spark, sf001_dir):
