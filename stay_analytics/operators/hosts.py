@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stay_analytics.functions.dates import as_of_date, day_number
 from stay_analytics.functions.prices import price_number
+from stay_analytics.functions.python_forms import days_between_udf
 from stay_analytics.operators.sql_snippets import PRICE_NUM_SQL
 
 
@@ -52,15 +53,25 @@ FROM listings GROUP BY host_id ORDER BY total_listings DESC, host_id ASC NULLS F
 """
 
 
-def _tenure_sums(listings: DataFrame, keep_null_host: bool) -> DataFrame:
-    """Per host: count, sum and minimum of first-review day numbers."""
+def _tenure_sums(listings: DataFrame, keep_null_host: bool, method: str = "native") -> DataFrame:
+    """Per host: count, sum and minimum of first-review day numbers.
+
+    ``method="pandas"`` computes the day numbers in a pandas UDF; the sums
+    stay Spark aggregates either way, so no host's rows are gathered.
+    """
     dated = listings.where(F.col("first_review").isNotNull())
     if not keep_null_host:
         dated = dated.where(F.col("host_id").isNotNull())
-    return dated.groupBy("host_id").agg(
+    if method == "pandas":
+        day = days_between_udf(F.lit(_dt.date(1970, 1, 1)), F.col("first_review"))
+    elif method == "native":
+        day = day_number("first_review")
+    else:
+        raise ValueError(f"unknown method {method!r}")
+    return dated.select("host_id", day.alias("_day")).groupBy("host_id").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum(day_number("first_review")).alias("_sum_day"),
-        F.min(day_number("first_review")).alias("_min_day"),
+        F.sum("_day").alias("_sum_day"),
+        F.min("_day").alias("_min_day"),
     )
 
 
@@ -75,13 +86,15 @@ def _spread_expr():
     return (F.col("_sum_day") - F.col("_n") * F.col("_min_day")) / F.col("_n")
 
 
-def host_listing_age(listings: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
+def host_listing_age(
+    listings: DataFrame, as_of: _dt.date | str | None = None, method: str = "native"
+) -> DataFrame:
     """Mean whole calendar days from each row's first review to ``as_of``, per host.
 
     ``as_of`` defaults to the current date; a first review after it gives a
     negative age. The NULL host is a group.
     """
-    return _tenure_sums(listings, keep_null_host=True).select(
+    return _tenure_sums(listings, keep_null_host=True, method=method).select(
         "host_id", _age_expr(as_of).alias("average_listing_age_days")
     )
 
@@ -92,13 +105,13 @@ FROM listings WHERE first_review IS NOT NULL GROUP BY host_id
 """
 
 
-def host_listing_spread(listings: DataFrame) -> DataFrame:
+def host_listing_spread(listings: DataFrame, method: str = "native") -> DataFrame:
     """Mean days from the host's earliest first review to each row's, per host.
 
     The earliest row contributes 0, so a host with one dated row gets 0.0.
     This is a mean offset, not a range or a standard deviation.
     """
-    return _tenure_sums(listings, keep_null_host=True).select(
+    return _tenure_sums(listings, keep_null_host=True, method=method).select(
         "host_id", _spread_expr().alias("average_listing_spread_days")
     )
 

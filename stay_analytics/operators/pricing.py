@@ -11,6 +11,7 @@ from stay_analytics.functions.prices import (
     price_band,
     price_number,
 )
+from stay_analytics.functions.python_forms import price_band_udf
 from stay_analytics.operators.sql_snippets import PRICE_BAND_SQL, PRICE_NUM_SQL
 
 
@@ -69,13 +70,23 @@ SELECT id, name, price_num FROM p WHERE price_num = (SELECT max(price_num) FROM
 
 
 def price_categories(
-    listings: DataFrame, bounds: tuple[float, float] = DEFAULT_BAND_BOUNDS
+    listings: DataFrame,
+    bounds: tuple[float, float] = DEFAULT_BAND_BOUNDS,
+    method: str = "native",
 ) -> DataFrame:
-    """Band label of every row that has a numeric price."""
+    """Band label of every row that has a numeric price.
+
+    ``method="udf"`` labels in a pandas UDF instead of a native ``when``
+    chain; the result is the same and the plan gains a Python stage.
+    """
     priced = listings.select("id", "price", price_number("price").alias("price_numeric"))
-    return priced.where(F.col("price_numeric").isNotNull()).withColumn(
-        "price_category", price_band("price_numeric", bounds)
-    )
+    if method == "udf":
+        band = price_band_udf("price_numeric", bounds)
+    elif method == "native":
+        band = price_band("price_numeric", bounds)
+    else:
+        raise ValueError(f"unknown method {method!r}")
+    return priced.where(F.col("price_numeric").isNotNull()).withColumn("price_category", band)
 
 
 PRICE_CATEGORIES_SQL = f"""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stay_analytics.functions.prices import price_band, price_number
+from stay_analytics.functions.python_forms import sentiment_score_udf
 from stay_analytics.functions.sentiment import (
     NEGATIVE_WORDS,
     POSITIVE_WORDS,
@@ -29,11 +30,20 @@ def review_sentiment(
     reviews: DataFrame,
     positive: Iterable[str] = POSITIVE_WORDS,
     negative: Iterable[str] = NEGATIVE_WORDS,
+    method: str = "native",
 ) -> DataFrame:
-    """Every review row with a non-NULL comment, plus ``sentiment_score``."""
-    return reviews.where(F.col("comments").isNotNull()).withColumn(
-        "sentiment_score", sentiment_score("comments", positive, negative)
-    )
+    """Every review row with a non-NULL comment, plus ``sentiment_score``.
+
+    ``method="udf"`` scores in a pandas UDF (Python regex per comment of each
+    Arrow batch) instead of native regex counts; the result is the same.
+    """
+    if method == "udf":
+        score = sentiment_score_udf("comments", positive, negative)
+    elif method == "native":
+        score = sentiment_score("comments", positive, negative)
+    else:
+        raise ValueError(f"unknown method {method!r}")
+    return reviews.where(F.col("comments").isNotNull()).withColumn("sentiment_score", score)
 
 
 REVIEW_SENTIMENT_SQL = f"SELECT *, {SENTIMENT_SQL} AS sentiment_score FROM reviews WHERE comments IS NOT NULL"

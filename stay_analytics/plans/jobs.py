@@ -291,3 +291,25 @@ def listing_load_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 def review_load_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Malformed records and bad values in the review CSV exports."""
     return csv_exports.review_load_rejects(read_review_exports(spark, base_dir))
+
+
+def price_categories_udf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price bands labelled by the pandas UDF form (same result as price_categories)."""
+    return pricing.price_categories(read_listings(spark, base_dir), method="udf")
+
+
+def review_sentiment_udf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sentiment scored by the pandas UDF form (same result as review_sentiment)."""
+    return sentiment.review_sentiment(read_reviews(spark, base_dir), method="udf")
+
+
+def host_listing_age_udf(
+    spark: SparkSession, base_dir: str, as_of: _dt.date | str | None = REPORT_AS_OF
+) -> DataFrame:
+    """Host listing age with day numbers from the pandas UDF form."""
+    return hosts.host_listing_age(read_listings(spark, base_dir), as_of=as_of, method="pandas")
+
+
+def host_listing_spread_udf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host listing spread with day numbers from the pandas UDF form."""
+    return hosts.host_listing_spread(read_listings(spark, base_dir), method="pandas")

@@ -79,3 +79,23 @@ def read_listing_exports(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_review_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw review CSV files, one row per file."""
     return read_table(spark, base_dir, REVIEW_EXPORTS)
+
+
+def register_views(
+    spark: SparkSession,
+    base_dir: str,
+    names: tuple[str, ...] = (LISTINGS, REVIEWS),
+    prefix: str = "",
+) -> list[str]:
+    """Expose tables as session temp views for SQL, named ``prefix + name``.
+
+    Jobs in this library never register views themselves (they pass
+    DataFrames to ``spark.sql`` as arguments), so this explicit call is the
+    only place a session's view names change. Returns the view names.
+    """
+    registered = []
+    for name in names:
+        view = f"{prefix}{name}"
+        read_table(spark, base_dir, name).createOrReplaceTempView(view)
+        registered.append(view)
+    return registered

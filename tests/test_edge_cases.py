@@ -140,3 +140,12 @@ def test_host_tenure(lst):
 def test_tenure_plan_has_one_aggregate_and_no_join(lst):
     plan = hosts.host_tenure(lst, as_of="2026-01-01")._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan
+
+
+def test_register_views_for_sql(spark, sf001_dir):
+    from stay_analytics.sources.tables import register_views
+
+    views = register_views(spark, sf001_dir, prefix="stay_")
+    assert views == ["stay_listings", "stay_reviews"]
+    n = spark.sql("SELECT count(*) FROM stay_listings l JOIN stay_reviews r ON r.listing_id = l.id").first()[0]
+    assert n > 0

@@ -16,6 +16,7 @@ NATIVE_JOBS = [
     if not name.startswith("_") and callable(getattr(jobs, name))
     and getattr(getattr(jobs, name), "__module__", "") == jobs.__name__
     and name not in ("listing_price_model",)
+    and not name.endswith("_udf")
 ]
 
 
