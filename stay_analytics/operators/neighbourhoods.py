@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stay_analytics.functions.prices import price_band, price_number
+from stay_analytics.operators.snapshots import latest_by_key
 from stay_analytics.operators.sql_snippets import PRICE_BAND_SQL, PRICE_NUM_SQL
 
 
@@ -125,3 +126,34 @@ FROM listings l
 WHERE NOT EXISTS (SELECT 1 FROM reviews r WHERE r.listing_id = l.id)
 GROUP BY 1
 """
+
+
+def neighbourhood_review_activity(listings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Review rows and reviewed listings per neighbourhood and review year.
+
+    A listing's neighbourhood is the one on its latest snapshot. Reviews are
+    counted per (listing, year) before the join, so the join carries one row
+    per listing-year; reviews of unknown or NULL listings are left out.
+    """
+    current = latest_by_key(
+        listings.select("id", "last_scraped", "neighbourhood_cleansed"), "id", "last_scraped"
+    ).select(F.col("id").alias("_lid"), "neighbourhood_cleansed")
+    per_listing_year = (
+        reviews.where(F.col("listing_id").isNotNull())
+        .groupBy("listing_id", F.year("date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    joined = per_listing_year.join(current, F.col("listing_id") == F.col("_lid"), "inner")
+    return joined.groupBy("neighbourhood_cleansed", "year").agg(
+        F.sum("_rows").cast("bigint").alias("review_rows"),
+        F.count(F.lit(1)).alias("reviewed_listings"),
+    )
+
+
+NEIGHBOURHOOD_REVIEW_ACTIVITY_SQL = """
+WITH current AS (SELECT DISTINCT ON (id) id, neighbourhood_cleansed FROM listings ORDER BY id, last_scraped DESC)
+SELECT c.neighbourhood_cleansed, CAST(year(r.date) AS INTEGER) AS year, count(*) AS review_rows,
+       count(DISTINCT r.listing_id) AS reviewed_listings
+FROM reviews r JOIN current c ON c.id = r.listing_id
+GROUP BY 1, 2
+"""

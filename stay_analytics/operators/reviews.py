@@ -287,3 +287,34 @@ SELECT listing_id, count(*) AS review_rows, count(*) FILTER (WHERE {NOT_BLANK_SQ
        avg({SENTIMENT_SQL}) AS avg_sentiment, min(date) AS first_date, max(date) AS last_date
 FROM reviews WHERE listing_id IS NOT NULL GROUP BY listing_id
 """
+
+
+def repeat_guests(reviews: DataFrame, min_stays: int = 2) -> DataFrame:
+    """Guests who reviewed the same listing at least ``min_stays`` times.
+
+    A stay is a distinct review id, so repeated captures of one review
+    count once. One row per (reviewer, listing) pair with the number of
+    distinct reviews and the first and last review dates. Reviews with a
+    NULL listing id are left out.
+    """
+    per_review = (
+        reviews.where(F.col("listing_id").isNotNull())
+        .groupBy("reviewer_id", "listing_id", "id")
+        .agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    )
+    return (
+        per_review.groupBy("reviewer_id", "listing_id")
+        .agg(
+            F.count(F.lit(1)).alias("stays"),
+            F.min("_first").alias("first_date"),
+            F.max("_last").alias("last_date"),
+        )
+        .where(F.col("stays") >= F.lit(min_stays))
+    )
+
+
+REPEAT_GUESTS_SQL = """
+SELECT reviewer_id, listing_id, count(DISTINCT id) AS stays, min(date) AS first_date, max(date) AS last_date
+FROM reviews WHERE listing_id IS NOT NULL
+GROUP BY reviewer_id, listing_id HAVING count(DISTINCT id) >= 2
+"""

@@ -134,3 +134,44 @@ SELECT l.id, l.number_of_reviews AS stored_reviews, coalesce(c.n, 0) AS counted_
 FROM latest l LEFT JOIN counted c ON c.listing_id = l.id
 WHERE coalesce(c.n, 0) - l.number_of_reviews <> 0
 """
+
+
+def price_change_summary(listings: DataFrame) -> DataFrame:
+    """Per calendar month of a snapshot: how many listings changed price since their previous one.
+
+    Built on :func:`listing_price_history`. ``compared`` counts snapshots
+    that have a previous snapshot; ``changed`` those whose price text
+    differs from it; ``mean_relative_change`` is the mean of
+    (price - previous) / previous over snapshots where both prices are
+    numeric and the previous one is positive (NULL when there is none).
+    """
+    history = listing_price_history(listings).withColumn(
+        "_has_prev", F.lag("last_scraped").over(Window.partitionBy("id").orderBy("last_scraped")).isNotNull()
+    )
+    relative = F.when(
+        F.col("previous_price_num") > 0,
+        (F.col("price_num") - F.col("previous_price_num")) / F.col("previous_price_num"),
+    )
+    return (
+        history.where(F.col("_has_prev"))
+        .groupBy(F.trunc(F.to_date("last_scraped"), "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("compared"),
+            F.count_if(F.col("price_changed")).alias("changed"),
+            F.avg(relative).alias("mean_relative_change"),
+        )
+    )
+
+
+PRICE_CHANGE_SUMMARY_SQL = f"""
+WITH s AS (SELECT DISTINCT id, last_scraped, price FROM listings),
+h AS (SELECT id, last_scraped, price, {PRICE_NUM_SQL} AS price_num,
+             lag({PRICE_NUM_SQL}) OVER (PARTITION BY id ORDER BY last_scraped) AS prev_num,
+             lag(price) OVER (PARTITION BY id ORDER BY last_scraped) AS prev_price,
+             row_number() OVER (PARTITION BY id ORDER BY last_scraped) AS rn
+      FROM s)
+SELECT CAST(date_trunc('month', last_scraped) AS DATE) AS month, count(*) AS compared,
+       count(*) FILTER (WHERE price IS DISTINCT FROM prev_price) AS changed,
+       avg(CASE WHEN prev_num > 0 THEN (price_num - prev_num) / prev_num END) AS mean_relative_change
+FROM h WHERE rn > 1 GROUP BY 1
+"""

@@ -313,3 +313,20 @@ def host_listing_age_udf(
 def host_listing_spread_udf(spark: SparkSession, base_dir: str) -> DataFrame:
     """Host listing spread with day numbers from the pandas UDF form."""
     return hosts.host_listing_spread(read_listings(spark, base_dir), method="pandas")
+
+
+def repeat_guests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Guests who reviewed the same listing more than once."""
+    return review_ops.repeat_guests(read_reviews(spark, base_dir))
+
+
+def neighbourhood_review_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review rows and reviewed listings per neighbourhood and review year."""
+    return neighbourhoods.neighbourhood_review_activity(
+        read_listings(spark, base_dir), read_reviews(spark, base_dir)
+    )
+
+
+def price_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month of a snapshot, listings compared with and changed since their previous snapshot."""
+    return snapshots.price_change_summary(read_listings(spark, base_dir))

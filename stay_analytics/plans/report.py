@@ -72,6 +72,7 @@ LISTING_ANALYSES: dict[str, ListingJob] = {
     "host_portfolio": hosts.host_portfolio,
     "latest_listings": snapshots.latest_listings,
     "listing_price_history": snapshots.listing_price_history,
+    "price_change_summary": snapshots.price_change_summary,
     "approx_host_count": approximate.approx_host_count,
     "approx_price_quantiles": approximate.approx_price_quantiles,
     "approx_neighbourhood_median_price": approximate.approx_neighbourhood_median_price,
@@ -88,6 +89,7 @@ REVIEW_ANALYSES: dict[str, ReviewJob] = {
     "sentiment_distribution": sentiment.sentiment_distribution,
     "approx_reviewers_per_listing": approximate.approx_reviewers_per_listing,
     "approx_review_heavy_hitters": approximate.approx_review_heavy_hitters,
+    "repeat_guests": review_ops.repeat_guests,
 }
 
 PAIR_ANALYSES: dict[str, PairJob] = {
@@ -106,6 +108,7 @@ PAIR_ANALYSES: dict[str, PairJob] = {
     "sentiment_by_price_band": sentiment.sentiment_by_price_band,
     "review_count_mismatch": snapshots.review_count_mismatch,
     "longest_reviews_sql": sql_forms.longest_reviews_sql,
+    "neighbourhood_review_activity": neighbourhoods.neighbourhood_review_activity,
 }
 
 
