@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stay_analytics.functions.prices import price_number
-from stay_analytics.operators.snapshots import latest_listings
+from stay_analytics.operators.snapshots import latest_by_key
 
 CATEGORICAL = ("room_type", "neighbourhood_cleansed")
 NUMERIC = (
@@ -30,8 +30,15 @@ NUMERIC = (
 
 
 def price_features(listings: DataFrame) -> DataFrame:
-    """Latest snapshot per listing with typed features and the log-price label."""
-    current = latest_listings(listings)
+    """Latest snapshot per listing with typed features and the log-price label.
+
+    Only the model's columns are projected before taking the latest
+    snapshot: the packed row inside ``max_by`` cannot be pruned by the
+    optimizer, so long text such as descriptions would otherwise be
+    shuffled for nothing.
+    """
+    needed = ["id", "last_scraped", "price", *CATEGORICAL, *NUMERIC]
+    current = latest_by_key(listings.select(*needed), "id", "last_scraped")
     cols = [F.col("id")]
     cols += [F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in CATEGORICAL]
     cols += [F.col(c).cast("double").alias(c) for c in NUMERIC]

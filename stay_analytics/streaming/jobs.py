@@ -69,8 +69,17 @@ def running_latest(captures: DataFrame, key: str, order_col: str, columns: tuple
     return latest.select(*[F.col(f"_latest.{c}").alias(c) for c in columns])
 
 
-def distinct_captures(captures: DataFrame) -> DataFrame:
-    """Review rows without exact repeats: first arrival per (id, scraped_at)."""
+def distinct_captures(captures: DataFrame, watermark_delay: str | None = None) -> DataFrame:
+    """Review rows without exact repeats: first arrival per (id, scraped_at).
+
+    Without a watermark every (id, scraped_at) key stays in state, so a
+    repeat is dropped however late it arrives. With ``watermark_delay``
+    (for example ``"2 days"``) state for keys older than the watermark on
+    ``scraped_at`` is evicted; that is exact only when captures arrive in
+    ``scraped_at`` order within the delay, as scrape landings do.
+    """
+    if watermark_delay:
+        captures = captures.withWatermark("scraped_at", watermark_delay)
     return captures.dropDuplicates(["id", "scraped_at"])
 
 
@@ -152,11 +161,11 @@ def stream_latest_reviews(
 
 def stream_distinct_reviews(
     spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = 1, watermark_delay: str | None = None,
 ) -> DataFrame:
     """Append each distinct review row once; returns the output table."""
     captures = read_capture_stream(spark, landing_dir, REVIEW_SCHEMA, max_files_per_trigger)
-    run_append(distinct_captures(captures), table_dir, checkpoint_dir)
+    run_append(distinct_captures(captures, watermark_delay), table_dir, checkpoint_dir)
     return spark.read.parquet(table_dir).select(*REVIEW_COLUMNS)
 
 

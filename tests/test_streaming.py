@@ -81,3 +81,13 @@ def test_latest_listings(spark, odd_dir, run_dir):
     land(listings, "last_scraped", landing)
     got = sj.stream_latest_listings(spark, landing, f"{run_dir}/t", f"{run_dir}/c")
     assert rows(got) == rows(snapshots.latest_listings(listings))
+
+
+def test_distinct_with_watermark_on_arrival_ordered_landing(spark, odd_dir, run_dir):
+    reviews = read_reviews(spark, odd_dir)
+    landing = os.path.join(run_dir, "landing")
+    land(reviews, "scraped_at", landing)
+    got = sj.stream_distinct_reviews(
+        spark, landing, f"{run_dir}/t", f"{run_dir}/c", watermark_delay="3 days"
+    )
+    assert rows(got) == rows(reviews.distinct())
