@@ -8,6 +8,7 @@ the columns a job uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LISTINGS = "listings"
 REVIEWS = "reviews"
@@ -40,6 +41,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def session_timestamps(df: DataFrame) -> DataFrame:
+    """Expose wall-clock timestamp columns as Spark TIMESTAMP values.
+
+    Parquet timestamps written without a UTC adjustment are read as
+    TIMESTAMP_NTZ; the tables' consumers work with TIMESTAMP, so such
+    columns are cast, reading the stored wall-clock time in the session
+    time zone (UTC in the recommended settings). Other columns are untouched.
+    """
+    ntz = {f.name for f in df.schema.fields if f.dataType.typeName() == "timestamp_ntz"}
+    if not ntz:
+        return df
+    return df.select(*[F.col(c).cast("timestamp").alias(c) if c in ntz else F.col(c) for c in df.columns])
+
+
 def spread_scan(df: DataFrame, key: str) -> DataFrame:
     """Hash-partition a scan that yields fewer partitions than the cluster has cores.
 
@@ -58,7 +73,7 @@ def spread_scan(df: DataFrame, key: str) -> DataFrame:
 
 def read_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listing snapshots: one row per listing per scrape."""
-    return read_table(spark, base_dir, LISTINGS)
+    return session_timestamps(read_table(spark, base_dir, LISTINGS))
 
 
 def read_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,7 +83,7 @@ def read_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     scan with regular expressions, so a scan with too few partitions is
     spread across the cores (see :func:`spread_scan`).
     """
-    return spread_scan(read_table(spark, base_dir, REVIEWS), "id")
+    return spread_scan(session_timestamps(read_table(spark, base_dir, REVIEWS)), "id")
 
 
 def read_listing_exports(spark: SparkSession, base_dir: str) -> DataFrame:
