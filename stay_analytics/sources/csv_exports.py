@@ -139,7 +139,7 @@ def _pattern_for(type_name: str) -> str | None:
     return None
 
 
-def _convert(raw: Column, type_name: str) -> Column:
+def convert_text(raw: Column, type_name: str) -> Column:
     """Typed value of a raw field, NULL when it does not convert."""
     pattern = _pattern_for(type_name)
     if pattern is None:
@@ -151,13 +151,13 @@ def _is_bad(raw: Column, type_name: str) -> Column:
     """True for a non-empty field that does not convert to ``type_name``."""
     if _pattern_for(type_name) is None:
         return F.lit(False)
-    return raw.isNotNull() & _convert(raw, type_name).isNull()
+    return raw.isNotNull() & convert_text(raw, type_name).isNull()
 
 
 def typed_records(records: DataFrame, schema: Sequence[tuple[str, str]]) -> DataFrame:
     """Typed table from :func:`export_records`, one row per record, columns by name."""
     return records.select(
-        *[_convert(_raw_value(name), t).alias(name) for name, t in schema]
+        *[convert_text(_raw_value(name), t).alias(name) for name, t in schema]
     )
 
 
@@ -234,7 +234,7 @@ def ingest_exports(
         fresh = exports.join(done, "file_name", "left_anti")
     records = export_records(fresh)
     typed = records.select(
-        *[_convert(_raw_value(name), t).alias(name) for name, t in schema],
+        *[convert_text(_raw_value(name), t).alias(name) for name, t in schema],
         "file_name",
     )
     typed.write.mode("append").partitionBy("file_name").parquet(table_dir)

@@ -115,3 +115,26 @@ def test_ingest_skips_files_already_loaded(spark, scratch_dir, review_exports):
         EXPORT_SCHEMA,
     )
     assert ce.ingest_review_exports(spark, more, table).count() == 7
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_csv_files_read_like_export_bodies(spark, scratch_dir, folder):
+    """Write each export body to a file and read the files with Spark's CSV reader."""
+    from stay_analytics.sources import csv_files
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    for table, loader, reader in (
+        ("review_exports", ce.load_reviews, csv_files.read_reviews_csv),
+        ("listing_exports", ce.load_listings, csv_files.read_listings_csv),
+    ):
+        out = os.path.join(scratch_dir, f"csv-{folder}-{table}")
+        os.makedirs(out, exist_ok=True)
+        for name, body in duckdb.sql(f"select file_name, body from read_parquet('{base}/{table}.parquet')").fetchall():
+            with open(os.path.join(out, name), "w", encoding="utf-8", newline="") as fh:
+                fh.write(body)
+        expected = sorted((tuple(r) for r in loader(read_table(spark, base, table)).collect()), key=str)
+        for infer in (False, True):
+            got = reader(spark, out, infer_schema=infer)
+            assert [f.name for f in got.schema.fields] == [n for n, _ in (
+                ce.REVIEW_EXPORT_SCHEMA if table == "review_exports" else ce.LISTING_EXPORT_SCHEMA)]
+            assert sorted((tuple(r) for r in got.collect()), key=str) == expected
