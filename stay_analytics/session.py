@@ -8,7 +8,6 @@ tables written to cut lineage) goes under the folder the cluster names in
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -74,8 +73,3 @@ def ensure_checkpoint_dir(spark: SparkSession, default_dir: str) -> str:
         spark.sparkContext.setCheckpointDir(default_dir)
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
-
-
-def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/{purpose}/run-{uuid.uuid4().hex[:12]}"

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stay_analytics.functions.dates import month_start
+from stay_analytics.session import checkpoint_root
 from stay_analytics.functions.sentiment import sentiment_score
 from stay_analytics.streaming.sinks import changelog_writer, read_keyed_table
 
@@ -103,6 +104,21 @@ def running_monthly_counts(captures: DataFrame) -> DataFrame:
 # Runners: start, process what has landed, stop.
 
 
+def stream_folders(
+    spark: SparkSession, job: str, table_dir: str | None, checkpoint_dir: str | None
+) -> tuple[str, str]:
+    """Result and checkpoint folders; missing ones go under the session's checkpoint folder.
+
+    The defaults are stable per job name, so a restarted job finds its
+    state again.
+    """
+    if table_dir is None or checkpoint_dir is None:
+        root = f"{checkpoint_root(spark)}/streams/{job}"
+        table_dir = table_dir or f"{root}/table"
+        checkpoint_dir = checkpoint_dir or f"{root}/checkpoint"
+    return table_dir, checkpoint_dir
+
+
 def run_keyed(
     result: DataFrame, table_dir: str, checkpoint_dir: str, query_name: str | None = None
 ) -> StreamingQuery:
@@ -140,60 +156,72 @@ def run_append(result: DataFrame, table_dir: str, checkpoint_dir: str) -> Stream
 
 
 def stream_review_counts(
-    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+    spark: SparkSession, landing_dir: str, table_dir: str | None = None,
+    checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = 1,
 ) -> DataFrame:
     """Keep review-row counts per listing; returns the current result table."""
+    table_dir, checkpoint_dir = stream_folders(spark, "stream_review_counts", table_dir, checkpoint_dir)
     captures = read_capture_stream(spark, landing_dir, REVIEW_SCHEMA, max_files_per_trigger)
     run_keyed(running_review_counts(captures), table_dir, checkpoint_dir)
     return read_keyed_table(spark, table_dir, ["listing_id"])
 
 
 def stream_latest_reviews(
-    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+    spark: SparkSession, landing_dir: str, table_dir: str | None = None,
+    checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = 1,
 ) -> DataFrame:
     """Upsert the latest capture of each review id; returns the current table."""
+    table_dir, checkpoint_dir = stream_folders(spark, "stream_latest_reviews", table_dir, checkpoint_dir)
     captures = read_capture_stream(spark, landing_dir, REVIEW_SCHEMA, max_files_per_trigger)
     run_keyed(running_latest(captures, "id", "scraped_at", REVIEW_COLUMNS), table_dir, checkpoint_dir)
     return read_keyed_table(spark, table_dir, ["id"])
 
 
 def stream_distinct_reviews(
-    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+    spark: SparkSession, landing_dir: str, table_dir: str | None = None,
+    checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = 1, watermark_delay: str | None = None,
 ) -> DataFrame:
     """Append each distinct review row once; returns the output table."""
+    table_dir, checkpoint_dir = stream_folders(spark, "stream_distinct_reviews", table_dir, checkpoint_dir)
     captures = read_capture_stream(spark, landing_dir, REVIEW_SCHEMA, max_files_per_trigger)
     run_append(distinct_captures(captures, watermark_delay), table_dir, checkpoint_dir)
     return spark.read.parquet(table_dir).select(*REVIEW_COLUMNS)
 
 
 def stream_review_sentiment(
-    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+    spark: SparkSession, landing_dir: str, table_dir: str | None = None,
+    checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = 1,
 ) -> DataFrame:
     """Keep mean sentiment per listing; returns the current result table."""
+    table_dir, checkpoint_dir = stream_folders(spark, "stream_review_sentiment", table_dir, checkpoint_dir)
     captures = read_capture_stream(spark, landing_dir, REVIEW_SCHEMA, max_files_per_trigger)
     run_keyed(running_sentiment(captures), table_dir, checkpoint_dir)
     return read_keyed_table(spark, table_dir, ["listing_id"])
 
 
 def stream_monthly_review_counts(
-    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+    spark: SparkSession, landing_dir: str, table_dir: str | None = None,
+    checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = 1,
 ) -> DataFrame:
     """Keep review rows per listing and month; returns the current result table."""
+    table_dir, checkpoint_dir = stream_folders(spark, "stream_monthly_review_counts", table_dir, checkpoint_dir)
     captures = read_capture_stream(spark, landing_dir, REVIEW_SCHEMA, max_files_per_trigger)
     run_keyed(running_monthly_counts(captures), table_dir, checkpoint_dir)
     return read_keyed_table(spark, table_dir, ["listing_id", "month"])
 
 
 def stream_latest_listings(
-    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+    spark: SparkSession, landing_dir: str, table_dir: str | None = None,
+    checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = 1,
 ) -> DataFrame:
     """Upsert the latest snapshot of each listing id; returns the current table."""
+    table_dir, checkpoint_dir = stream_folders(spark, "stream_latest_listings", table_dir, checkpoint_dir)
     captures = read_capture_stream(spark, landing_dir, LISTING_SCHEMA, max_files_per_trigger)
     columns = tuple(f.split(" ")[0] for f in LISTING_SCHEMA.split(", "))
     run_keyed(running_latest(captures, "id", "last_scraped", columns), table_dir, checkpoint_dir)

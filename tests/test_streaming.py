@@ -91,3 +91,15 @@ def test_distinct_with_watermark_on_arrival_ordered_landing(spark, odd_dir, run_
         spark, landing, f"{run_dir}/t", f"{run_dir}/c", watermark_delay="3 days"
     )
     assert rows(got) == rows(reviews.distinct())
+
+
+def test_default_folders_live_under_the_checkpoint_dir(spark, tiny_dir, run_dir):
+    from stay_analytics.session import checkpoint_root
+
+    reviews = read_reviews(spark, tiny_dir)
+    landing = os.path.join(run_dir, "landing")
+    land(reviews, "scraped_at", landing)
+    table, ckpt = sj.stream_folders(spark, "stream_review_counts", None, None)
+    assert table.startswith(checkpoint_root(spark)) and ckpt.startswith(checkpoint_root(spark))
+    got = sj.stream_review_counts(spark, landing)
+    assert rows(got) == rows(review_ops.reviews_per_listing(reviews))
