@@ -14,7 +14,7 @@ def day_number(d: Column | str) -> Column:
 
 
 def as_of_date(as_of: _dt.date | str | None) -> Column:
-    """Reference date as a column; ``None`` reads the session's current date."""
+    """Date to measure up to, as a column; ``None`` reads the session's current date."""
     if as_of is None:
         return F.current_date()
     if isinstance(as_of, str):

@@ -1,6 +1,6 @@
-"""SQL fragments shared by the reference SQL of several jobs.
+"""SQL fragments shared by the check SQL of several jobs.
 
-The reference SQL states each job's result in portable SQL over views named
+The check SQL states each job's result in portable SQL over views named
 ``listings`` and ``reviews``; tests run it in DuckDB and compare.
 """
 
