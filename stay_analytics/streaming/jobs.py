@@ -158,7 +158,7 @@ def run_append(result: DataFrame, table_dir: str, checkpoint_dir: str) -> Stream
 def stream_review_counts(
     spark: SparkSession, landing_dir: str, table_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep review-row counts per listing; returns the current result table."""
     table_dir, checkpoint_dir = stream_folders(spark, "stream_review_counts", table_dir, checkpoint_dir)
@@ -170,7 +170,7 @@ def stream_review_counts(
 def stream_latest_reviews(
     spark: SparkSession, landing_dir: str, table_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Upsert the latest capture of each review id; returns the current table."""
     table_dir, checkpoint_dir = stream_folders(spark, "stream_latest_reviews", table_dir, checkpoint_dir)
@@ -182,7 +182,7 @@ def stream_latest_reviews(
 def stream_distinct_reviews(
     spark: SparkSession, landing_dir: str, table_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    max_files_per_trigger: int | None = 1, watermark_delay: str | None = None,
+    max_files_per_trigger: int | None = None, watermark_delay: str | None = None,
 ) -> DataFrame:
     """Append each distinct review row once; returns the output table."""
     table_dir, checkpoint_dir = stream_folders(spark, "stream_distinct_reviews", table_dir, checkpoint_dir)
@@ -194,7 +194,7 @@ def stream_distinct_reviews(
 def stream_review_sentiment(
     spark: SparkSession, landing_dir: str, table_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep mean sentiment per listing; returns the current result table."""
     table_dir, checkpoint_dir = stream_folders(spark, "stream_review_sentiment", table_dir, checkpoint_dir)
@@ -206,7 +206,7 @@ def stream_review_sentiment(
 def stream_monthly_review_counts(
     spark: SparkSession, landing_dir: str, table_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep review rows per listing and month; returns the current result table."""
     table_dir, checkpoint_dir = stream_folders(spark, "stream_monthly_review_counts", table_dir, checkpoint_dir)
@@ -218,7 +218,7 @@ def stream_monthly_review_counts(
 def stream_latest_listings(
     spark: SparkSession, landing_dir: str, table_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Upsert the latest snapshot of each listing id; returns the current table."""
     table_dir, checkpoint_dir = stream_folders(spark, "stream_latest_listings", table_dir, checkpoint_dir)

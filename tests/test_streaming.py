@@ -41,12 +41,12 @@ def test_counts_survive_a_restart(spark, sf001_dir, run_dir):
     days = [r[0] for r in reviews.select(F.to_date("scraped_at").alias("d")).distinct().orderBy("d").collect()]
     half = len(days) // 2
     land(reviews, "scraped_at", landing, days[:half])
-    first = sj.stream_review_counts(spark, landing, table, ckpt)
+    first = sj.stream_review_counts(spark, landing, table, ckpt, max_files_per_trigger=2)
     early = reviews.where(F.to_date("scraped_at").isin(days[:half]))
     assert rows(first) == rows(review_ops.reviews_per_listing(early))
     # The job stops; more scrapes land; the same job resumes from its checkpoint.
     land(reviews, "scraped_at", landing, days[half:])
-    final = sj.stream_review_counts(spark, landing, table, ckpt)
+    final = sj.stream_review_counts(spark, landing, table, ckpt, max_files_per_trigger=2)
     assert rows(final) == rows(review_ops.reviews_per_listing(reviews))
 
 
