@@ -28,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stay_analytics.sources.tables import path_exists
+
 # Record: unquoted runs (no quote, no newline) and quoted fields, in any
 # order. Possessive quantifiers keep the regex engine from backtracking or
 # recursing per character on long fields.
@@ -228,9 +230,10 @@ def ingest_exports(
     written whole or not at all by one partition write. Returns the whole
     typed table after the append, with the source ``file_name``.
     """
-    done = _ingested_file_names(spark, table_dir)
+    ddl = ", ".join(f"{name} {t}" for name, t in schema) + ", file_name string"
     fresh = exports
-    if done is not None:
+    if path_exists(spark, table_dir):
+        done = spark.read.schema(ddl).parquet(table_dir).select("file_name").distinct()
         fresh = exports.join(done, "file_name", "left_anti")
     records = export_records(fresh)
     typed = records.select(
@@ -238,16 +241,7 @@ def ingest_exports(
         "file_name",
     )
     typed.write.mode("append").partitionBy("file_name").parquet(table_dir)
-    return spark.read.parquet(table_dir)
-
-
-def _ingested_file_names(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table_dir).select("file_name").distinct()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
+    return spark.read.schema(ddl).parquet(table_dir)
 
 
 def ingest_listing_exports(spark: SparkSession, exports: DataFrame, table_dir: str) -> DataFrame:

@@ -64,3 +64,24 @@ def test_report_refresh_writes_every_result(spark, sf001_dir, scratch_dir):
     counts = {r.result: r.rows for r in manifest}
     assert counts["listing_count"] == 1
     assert spark.read.parquet(f"{out}/results/listing_count").first()[0] == spark.read.parquet(f"{out}/listings").count()
+
+
+def test_upsert_keeps_later_snapshots_and_every_key(spark, odd_dir, scratch_dir):
+    from stay_analytics.plans import stored
+
+    listings = read_listings(spark, odd_dir)
+    late = listings.where(F.col("last_scraped") >= "2025-09-01")
+    early = listings.where(F.col("last_scraped") < "2025-09-01")
+    table = os.path.join(scratch_dir, "current-listings")
+    stored.upsert_latest(spark, late, table, "id", "last_scraped")
+    after = stored.upsert_latest(spark, early, table, "id", "last_scraped")
+    assert stored.committed_versions(spark, table) == [0, 1]
+    assert _rows(after) == _rows(snapshots.latest_listings(listings))
+
+
+def test_load_job_rerun_adds_nothing(spark, sf001_dir):
+    from stay_analytics.plans import jobs
+
+    first = jobs.load_reviews(spark, sf001_dir).count()
+    again = jobs.load_reviews(spark, sf001_dir).count()
+    assert first == again > 0
