@@ -175,3 +175,100 @@ SELECT CAST(date_trunc('month', last_scraped) AS DATE) AS month, count(*) AS com
        avg(CASE WHEN prev_num > 0 THEN (price_num - prev_num) / prev_num END) AS mean_relative_change
 FROM h WHERE rn > 1 GROUP BY 1
 """
+
+
+def scrape_runs(listings: DataFrame, gap_days: int = 1) -> DataFrame:
+    """Scrape runs: maximal stretches of scrape dates with no gap over ``gap_days``.
+
+    A scrape takes more than a day, so its snapshots carry neighbouring
+    dates. The run number is computed over the distinct scrape dates only,
+    a table bounded by the calendar (one row per day with snapshots), so
+    ordering it in one task is cheap whatever the number of listings.
+    Returns (scrape_date, run, run_start, run_end).
+    """
+    days = listings.select(F.to_date("last_scraped").alias("scrape_date")).where(
+        F.col("scrape_date").isNotNull()
+    ).distinct()
+    ordered = Window.orderBy("scrape_date")
+    starts = days.withColumn(
+        "_new",
+        F.coalesce(
+            (F.datediff("scrape_date", F.lag("scrape_date").over(ordered)) > gap_days).cast("int"),
+            F.lit(1),
+        ),
+    )
+    numbered = starts.withColumn(
+        "run", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    bounds = Window.partitionBy("run")
+    return numbered.select(
+        "scrape_date",
+        F.col("run").cast("int").alias("run"),
+        F.min("scrape_date").over(bounds).alias("run_start"),
+        F.max("scrape_date").over(bounds).alias("run_end"),
+    )
+
+
+def listing_churn(listings: DataFrame, gap_days: int = 1) -> DataFrame:
+    """Per scrape run: listings seen, new since the previous run, gone since it, kept.
+
+    ``new_listings`` are ids seen in the run but not in the previous one,
+    ``gone_listings`` ids seen in the previous run but not in this one and
+    ``kept_listings`` ids seen in both. The first run has no previous run,
+    so all its listings are new and none are gone.
+    """
+    runs = scrape_runs(listings, gap_days)
+    pairs = (
+        listings.select("id", F.to_date("last_scraped").alias("scrape_date"))
+        .join(F.broadcast(runs.select("scrape_date", "run")), "scrape_date")
+        .select("id", "run")
+        .distinct()
+    )
+    previous = pairs.select(F.col("id").alias("_pid"), (F.col("run") + 1).alias("_next_run"))
+    seen = pairs.join(
+        previous,
+        (F.col("id") == F.col("_pid")) & (F.col("run") == F.col("_next_run")),
+        "left",
+    )
+    per_run = seen.groupBy("run").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if(F.col("_pid").isNull()).alias("new_listings"),
+        F.count_if(F.col("_pid").isNotNull()).alias("kept_listings"),
+    )
+    gone = (
+        previous.join(
+            pairs, (F.col("_pid") == F.col("id")) & (F.col("_next_run") == F.col("run")), "left_anti"
+        )
+        .groupBy(F.col("_next_run").alias("run"))
+        .agg(F.count(F.lit(1)).alias("gone_listings"))
+    )
+    run_dates = runs.select("run", "run_start", "run_end").distinct()
+    return (
+        per_run.join(gone, "run", "left")
+        .join(F.broadcast(run_dates), "run")
+        .select(
+            "run", "run_start", "run_end", "listings", "new_listings",
+            F.coalesce("gone_listings", F.lit(0)).alias("gone_listings"), "kept_listings",
+        )
+    )
+
+
+LISTING_CHURN_SQL = """
+WITH days AS (SELECT DISTINCT CAST(last_scraped AS DATE) AS d FROM listings WHERE last_scraped IS NOT NULL),
+starts AS (SELECT d, CASE WHEN date_diff('day', lag(d) OVER (ORDER BY d), d) > 1 THEN 1
+                          WHEN lag(d) OVER (ORDER BY d) IS NULL THEN 1 ELSE 0 END AS is_new FROM days),
+runs AS (SELECT d, CAST(sum(is_new) OVER (ORDER BY d ROWS UNBOUNDED PRECEDING) AS INTEGER) AS run FROM starts),
+bounds AS (SELECT run, min(d) AS run_start, max(d) AS run_end FROM runs GROUP BY run),
+pairs AS (SELECT DISTINCT l.id, r.run FROM listings l JOIN runs r ON r.d = CAST(l.last_scraped AS DATE)),
+per_run AS (
+  SELECT p.run, count(*) AS listings,
+         count(*) FILTER (WHERE q.id IS NULL) AS new_listings,
+         count(*) FILTER (WHERE q.id IS NOT NULL) AS kept_listings
+  FROM pairs p LEFT JOIN pairs q ON q.id = p.id AND q.run = p.run - 1 GROUP BY p.run),
+gone AS (
+  SELECT q.run + 1 AS run, count(*) AS gone_listings FROM pairs q
+  WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.id = q.id AND p.run = q.run + 1) GROUP BY 1)
+SELECT b.run, b.run_start, b.run_end, p.listings, p.new_listings,
+       coalesce(g.gone_listings, 0) AS gone_listings, p.kept_listings
+FROM per_run p JOIN bounds b ON b.run = p.run LEFT JOIN gone g ON g.run = p.run
+"""

@@ -410,3 +410,8 @@ def neighbourhood_review_activity(spark: SparkSession, base_dir: str) -> DataFra
 def price_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month of a snapshot, listings compared with and changed since their previous snapshot."""
     return snapshots.price_change_summary(read_listings(spark, base_dir))
+
+
+def listing_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per scrape run, listings seen, new since the previous run, gone since it and kept."""
+    return snapshots.listing_churn(read_listings(spark, base_dir))

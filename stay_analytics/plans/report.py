@@ -73,6 +73,7 @@ LISTING_ANALYSES: dict[str, ListingJob] = {
     "latest_listings": snapshots.latest_listings,
     "listing_price_history": snapshots.listing_price_history,
     "price_change_summary": snapshots.price_change_summary,
+    "listing_churn": snapshots.listing_churn,
     "approx_host_count": approximate.approx_host_count,
     "approx_price_quantiles": approximate.approx_price_quantiles,
     "approx_neighbourhood_median_price": approximate.approx_neighbourhood_median_price,
