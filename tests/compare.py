@@ -56,23 +56,6 @@ def spark_rows(df: DataFrame) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-def pandas_rows(pdf: pd.DataFrame) -> list[tuple]:
-    rows = []
-    for rec in pdf.itertuples(index=False, name=None):
-        rows.append(tuple(None if (v is pd.NaT or (isinstance(v, float) and math.isnan(v))) else v for v in rec))
-    return rows
-
-
-def _as_date_like(v):
-    import datetime as dt
-
-    if isinstance(v, dt.datetime):
-        return v
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v
-
-
 def assert_same(df: DataFrame, sql: str, base_dir: str, ordered: bool = False) -> None:
     got = normalise_rows(spark_rows(df), ordered)
     names, exp_rows = duckdb_result(sql, base_dir)
