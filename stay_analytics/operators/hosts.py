@@ -176,7 +176,11 @@ def host_review_totals(listings: DataFrame, reviews: DataFrame) -> DataFrame:
 
     A listing id belongs to every non-NULL host found on any of its rows.
     Reviews are reduced to distinct (listing, review) keys before the join,
-    and hosts without reviews come back with zeros.
+    and hosts without reviews come back with zeros. The review keys meet the
+    owners in an inner join, where adaptive execution can split a listing
+    holding a large share of all reviews; in a left outer join that side
+    could not be split, so hosts without reviews are added afterwards from
+    the (small) per-host result instead.
     """
     owners = (
         listings.where(F.col("host_id").isNotNull())
