@@ -24,7 +24,7 @@ PIECES_FILE = "piece_bpe_32k.model"
 # Longer pieces aren't used; longer words are scored in parts of so many bytes.
 PIECE_BYTES, WORD_BYTES = 12, 48
 # About so many labelled documents of each language fit the probabilities, chosen by hash.
-TRAINING_DOCUMENTS = 1_000
+TRAINING_DOCUMENTS = 500
 ROUNDS = 3
 UNDETERMINED = "und"
 
@@ -77,6 +77,7 @@ class Lattice(NamedTuple):
 
     steps: list[tuple[int, int, np.ndarray, np.ndarray]]
     lengths: np.ndarray
+    offsets: np.ndarray  # where each word's positions begin in one flat array
 
 
 def cut_words(words: Words, pieces: Pieces) -> tuple[Lattice, np.ndarray, np.ndarray]:
@@ -106,16 +107,17 @@ def cut_words(words: Words, pieces: Pieces) -> tuple[Lattice, np.ndarray, np.nda
             piece = np.minimum(np.searchsorted(pieces.hashes, found), len(pieces.hashes) - 1)
             fits = pieces.hashes[piece] == found
             if fits.any():
-                steps.append((end, size, maybe[fits], piece[fits]))
-    return Lattice(steps, lengths), place[row], text[which]
+                steps.append((end, size, maybe[fits].astype(np.int32), piece[fits].astype(np.int32)))
+    return Lattice(steps, lengths, np.cumsum(lengths + 1) - lengths - 1), place[row], text[which]
 
 
 def forward(lattice: Lattice, probabilities: np.ndarray) -> np.ndarray:
     """Scaled probability of each word's first bytes, summed over all segmentations."""
-    sums = np.zeros((int(lattice.lengths.max(initial=0)) + 1, len(lattice.lengths), probabilities.shape[1]))
-    sums[0] = 1
+    sums = np.zeros((int((lattice.lengths + 1).sum()), probabilities.shape[1]))
+    sums[lattice.offsets] = 1
     for end, size, rows, piece in lattice.steps:
-        sums[end, rows] += sums[end - size, rows] * probabilities[piece]
+        at = lattice.offsets[rows] + end
+        sums[at] += sums[at - size] * probabilities[piece]
     return sums
 
 
@@ -123,13 +125,14 @@ def expected_pieces(lattice: Lattice, probabilities: np.ndarray, weights: np.nda
     """How often each language uses each piece, over all segmentations of its words."""
     sums = forward(lattice, probabilities)
     rest = np.zeros_like(sums)
-    every = np.arange(len(lattice.lengths))
-    rest[lattice.lengths, every] = weights / sums[lattice.lengths, every]
+    last = lattice.offsets + lattice.lengths
+    rest[last] = weights / sums[last]
     counts = np.zeros_like(probabilities)
     for end, size, rows, piece in reversed(lattice.steps):
-        through = rest[end, rows] * probabilities[piece]
-        rest[end - size, rows] += through
-        through = through * sums[end - size, rows]
+        at = lattice.offsets[rows] + end
+        through = rest[at] * probabilities[piece]
+        rest[at - size] += through
+        through *= sums[at - size]
         for k in range(counts.shape[1]):
             counts[:, k] += np.bincount(piece, through[:, k], len(counts))
     return counts
@@ -172,7 +175,7 @@ def _scorer(shared):
         for batch in blocks(batches):
             words = split_words(batch.column("text"), lower=True)
             lattice, row, text = cut_words(words, model.pieces)
-            logs = np.log(forward(lattice, model.probabilities)[lattice.lengths, np.arange(len(lattice.lengths))])
+            logs = np.log(forward(lattice, model.probabilities)[lattice.offsets + lattice.lengths])
             logs -= lattice.lengths[:, None] * math.log(_SCALE)
             total = np.stack([np.bincount(text, logs[row, k], batch.num_rows) for k in range(len(model.languages))], 1) + model.prior
             best = total.argmax(1)
