@@ -32,7 +32,7 @@ WHITE_SPACE[[32, 9, 10, 11, 12, 13]] = True
 NOT_ALPHANUMERIC = np.ones(256, bool)
 NOT_ALPHANUMERIC[48:58] = NOT_ALPHANUMERIC[97:123] = NOT_ALPHANUMERIC[128:] = False
 
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+_tables = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
 class Words(NamedTuple):
@@ -53,13 +53,13 @@ def text_frame(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     )
 
 
-def _power(kind: str, size: int) -> np.ndarray:
+def powers(kind: str, size: int) -> np.ndarray:
     """Powers of the odd multiplier or of its inverse, modulo 2**64."""
-    if len(_powers[kind]) < size:
+    if len(_tables[kind]) < size:
         steps = np.full(max(size, BLOCK_BYTES + 1), _ODD if kind == "up" else _ODD_INVERSE)
         steps[0] = 1
-        _powers[kind] = np.multiply.accumulate(steps)
-    return _powers[kind][:size]
+        _tables[kind] = np.multiply.accumulate(steps)
+    return _tables[kind][:size]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -83,8 +83,8 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range; equal bytes have equal hashes."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power("up", len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power("down", len(data) + 1)[starts])
+    np.cumsum(_BYTE_VALUES[data] * powers("up", len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers("down", len(data) + 1)[starts])
 
 
 def split_words(texts: pa.Array, breaks: np.ndarray = WHITE_SPACE, lower: bool = False) -> Words:
@@ -108,9 +108,9 @@ def word_grams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of the ``size`` words from each word on, and whether they end within its text."""
     n = len(words.hashes)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(words.hashes * _power("up", n), out=sums[1:])
+    np.cumsum(words.hashes * powers("up", n), out=sums[1:])
     last = np.minimum(np.arange(n) + size, n)
-    grams = mix((sums[last] - sums[:-1]) * _power("down", n + 1)[:-1])
+    grams = mix((sums[last] - sums[:-1]) * powers("down", n + 1)[:-1])
     room = np.repeat(words.first[1:], np.diff(words.first)) - np.arange(n)
     return grams, room >= size
 
