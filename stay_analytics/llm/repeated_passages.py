@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stay_analytics.llm.fm_index import FMIndex
 from stay_analytics.llm.words import WHITE_SPACE, Words, blocks, mix, powers, split_words, text_frame, word_grams
@@ -213,7 +214,8 @@ def repeated_word_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     shared = distinct.join(many, "anchor").groupBy(F.col("first.doc_id").alias("doc_id")).agg(
         F.collect_list(F.struct("anchor", "first.place", "first.again", "many")).alias("stretches")
     )
-    content = texts.join(shared.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "stretches").mapInArrow(
+    # All columns go on, so that this join and the caller's use one shuffle of the texts.
+    content = texts.join(shared.hint("shuffle_hash"), "doc_id").mapInArrow(
         _cut_out(window), "anchor long, doc_id long, place long, again array<long>, many long, words binary"
     )
     few = content.where(F.col("many") <= ANCHOR_STRETCHES).repartition("anchor").sortWithinPartitions("anchor")
@@ -252,9 +254,11 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = np.bincount(text, ends - starts + ~last, batch.num_rows).astype(np.int64)
         content, at = data[mask].tobytes(), np.r_[0, np.cumsum(lengths)].tolist()
         texts = [content[a:b] for a, b in zip(at, at[1:])]
+        digests = [hashlib.sha256(x).hexdigest() for x in texts]
+        whole = pa.array(total == left)
         yield pa.record_batch(
-            [batch.column("doc_id"), pa.array(total), pa.array(total - left), pa.array([hashlib.sha256(x).hexdigest() for x in texts]), pa.array(texts, pa.binary()).cast(pa.string())],
-            ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"],
+            [batch.column("doc_id"), batch.column("rest"), pa.array(total), pa.array(total - left), pa.array(digests), pc.if_else(whole, batch.column("text"), pa.array(texts, pa.binary()).cast(pa.string()))],
+            ["doc_id", "rest", "n_words", "n_removed", "kept_sha256", "kept_text"],
         )
 
 
@@ -263,19 +267,39 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
 
     Words are runs without white space, compared unchanged. A word goes if a
     window of ``window`` words that covers it also stands in a document with a
-    smaller id in the input. ``kept_text`` has the other words, joined by one
-    space. Null and empty texts have no words. Rows that share a doc_id must
-    be copies: they never count as earlier than each other, and each gets a
-    row. A null doc_id counts as -1. An empty table gives no rows.
+    smaller id in the input. ``kept_sha256`` is that of the other words, joined by
+    one space, and so is ``kept_text`` if any word goes; ``rest`` has the document's other columns. Null and empty texts have
+    no words. Rows that share a doc_id must be copies: they never count as
+    earlier than each other, and each gets a row. A null doc_id counts as -1.
+    An empty table gives no rows.
     """
     # A key that can't be null lets both joins use one shuffle of the texts.
-    texts = text_frame(docs).select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text")
+    texts = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
+        F.struct(F.lit(True).alias("_"), *[c for c in docs.columns if c not in ("doc_id", "text")]).alias("rest"),
+    )
     spans = repeated_word_spans(texts, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     rows = texts.join(spans.hint("shuffle_hash"), "doc_id", "left")
-    rows = rows.select("doc_id", "text", F.coalesce("spans", F.array().cast("array<struct<start:long,stop:long>>")).alias("spans"))
-    return rows.mapInArrow(_remove, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
+    rows = rows.withColumn("spans", F.coalesce("spans", F.array().cast("array<struct<start:long,stop:long>>")))
+    schema = StructType([rows.schema["doc_id"], rows.schema["rest"], *StructType.fromDDL("n_words long, n_removed long, kept_sha256 string, kept_text string")])
+    return rows.mapInArrow(_remove, schema)
+
+
+def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The documents in their own columns, without repeated passages.
+
+    A text that loses nothing stays as it is, and one that loses all its words
+    goes. ``n_chars`` follows the text if there is such a column.
+    """
+    cut = remove_repeated_passages(docs, window).where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
+    columns = {c: F.col(f"rest.`{c}`").alias(c) for c in docs.columns}
+    columns |= {"doc_id": F.col("doc_id"), "text": F.col("kept_text").alias("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("kept_text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return cut.select(*columns.values())
 
 
 def repeated_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repeated passages of every document in a folder of tables."""
-    return remove_repeated_passages(spark.read.parquet(f"{base_dir}/documents.parquet")).drop("kept_text")
+    docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
+    return remove_repeated_passages(docs).drop("rest", "kept_text")
