@@ -127,7 +127,7 @@ def site_priors(scored: DataFrame, site: str, section: str) -> DataFrame:
     poor = 1 / (1 + F.exp(-F.col("_evidence")))
     sections = scored.groupBy(F.col(site).alias("_site"), F.col(section).alias("_section")).agg(
         F.sum(poor).alias("poor"), F.count("*").alias("n")
-    )
+    ).checkpoint()  # a row per section, read twice below
     sites = sections.groupBy("_site").agg(F.sum("poor").alias("poor"), F.sum("n").alias("n"))
     total = sites.agg(F.sum("poor").alias("poor"), F.sum("n").alias("n"), F.sum(F.col("poor") * F.col("poor") / F.col("n")).alias("squares")).first()
     documents = (total["n"] or 0) + 1.0
