@@ -25,7 +25,7 @@ from stay_analytics.llm.words import WHITE_SPACE, Words, blocks, mix, powers, sp
 
 WINDOW, ANCHOR = 50, 8
 # Words in one FM-index.
-SHARD_WORDS = 400_000
+SHARD_WORDS = 200_000
 # Different stretches with one anchor that an index takes; more are compared by their windows' hashes.
 ANCHOR_STRETCHES = 2_000
 
