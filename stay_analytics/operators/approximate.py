@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from stay_analytics.functions.prices import price_number
 
-# Relative standard deviation asked of the HyperLogLog++ sketch. At 1% the
-# estimate stays well inside a 5% relative error budget.
-DEFAULT_RSD = 0.01
+# Base-2 logarithm of the HyperLogLog sketch's buckets; the standard error is about 1.2%.
+SKETCH_BITS = 13
 
 # Rank accuracy of percentile_approx: the rank error is at most n / accuracy.
 DEFAULT_QUANTILE_ACCURACY = 10_000
@@ -25,10 +24,10 @@ DEFAULT_QUANTILE_ACCURACY = 10_000
 DEFAULT_PROBABILITIES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 
-def approx_host_count(listings: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_host_count(listings: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """One row: estimated number of distinct non-NULL hosts."""
     return listings.agg(
-        F.approx_count_distinct("host_id", rsd).cast("bigint").alias("host_count_estimate")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("host_id", sketch_bits)), F.lit(0)).cast("bigint").alias("host_count_estimate")
     )
 
 

@@ -1,11 +1,8 @@
-"""Report refresh: ingest one scrape's CSV exports and write every analysis.
+"""Report refresh: load all CSV exports and write every analysis.
 
-The refresh parses the listing and review exports of one scrape day,
-writes the two typed tables once (so every analysis reads Parquet instead
-of re-parsing CSV, and lineage stays short), runs each analysis that the
-exported columns support, and writes each result as its own Parquet table.
-It returns a manifest with one row per written result and its row count,
-which is how the jobs that "also report their row count" are reported.
+The refresh parses the listing and review exports once into two typed tables,
+runs each analysis on them and writes each result as its own Parquet table.
+The manifest has one row per result with its number of rows.
 
 Analyses run as concurrent Spark jobs from a small thread pool, so short
 jobs fill the cluster while long ones run; each result is written whole
@@ -14,13 +11,11 @@ before it is counted.
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stay_analytics.operators import (
     approximate,
@@ -36,8 +31,6 @@ from stay_analytics.plans import sql_forms
 from stay_analytics.sources import csv_exports
 from stay_analytics.sources.tables import read_listing_exports, read_review_exports
 
-REPORT_AS_OF = _dt.date(2026, 1, 1)
-
 ListingJob = Callable[[DataFrame], DataFrame]
 ReviewJob = Callable[[DataFrame], DataFrame]
 PairJob = Callable[[DataFrame, DataFrame], DataFrame]
@@ -66,17 +59,11 @@ LISTING_ANALYSES: dict[str, ListingJob] = {
     "rating_by_neighbourhood": neighbourhoods.rating_by_neighbourhood,
     "host_count": hosts.host_count,
     "host_stats": hosts.host_stats,
-    "host_listing_age": lambda l: hosts.host_listing_age(l, as_of=REPORT_AS_OF),
+    "host_listing_age": hosts.host_listing_age,
     "host_listing_spread": hosts.host_listing_spread,
-    "host_tenure": lambda l: hosts.host_tenure(l, as_of=REPORT_AS_OF),
+    "host_tenure": hosts.host_tenure,
     "host_portfolio": hosts.host_portfolio,
-    "latest_listings": snapshots.latest_listings,
     "listing_price_history": snapshots.listing_price_history,
-    "price_change_summary": snapshots.price_change_summary,
-    "listing_churn": snapshots.listing_churn,
-    "approx_host_count": approximate.approx_host_count,
-    "approx_price_quantiles": approximate.approx_price_quantiles,
-    "approx_neighbourhood_median_price": approximate.approx_neighbourhood_median_price,
 }
 
 REVIEW_ANALYSES: dict[str, ReviewJob] = {
@@ -88,9 +75,6 @@ REVIEW_ANALYSES: dict[str, ReviewJob] = {
     "review_sentiment": sentiment.review_sentiment,
     "sentiment_word_counts": sentiment.sentiment_word_counts,
     "sentiment_distribution": sentiment.sentiment_distribution,
-    "approx_reviewers_per_listing": approximate.approx_reviewers_per_listing,
-    "approx_review_heavy_hitters": approximate.approx_review_heavy_hitters,
-    "repeat_guests": review_ops.repeat_guests,
 }
 
 PAIR_ANALYSES: dict[str, PairJob] = {
@@ -109,24 +93,20 @@ PAIR_ANALYSES: dict[str, PairJob] = {
     "sentiment_by_price_band": sentiment.sentiment_by_price_band,
     "review_count_mismatch": snapshots.review_count_mismatch,
     "longest_reviews_sql": sql_forms.longest_reviews_sql,
-    "neighbourhood_review_activity": neighbourhoods.neighbourhood_review_activity,
 }
 
 
-def scrape_day(listing_exports: DataFrame, review_exports: DataFrame) -> _dt.date | None:
-    """Latest export day found in both export tables, else the latest listing export day."""
-    l_days = listing_exports.select(F.to_date("exported_at").alias("d")).distinct()
-    r_days = review_exports.select(F.to_date("exported_at").alias("d")).distinct()
-    both = l_days.join(r_days, "d").agg(F.max("d")).first()[0]
-    if both is not None:
-        return both
-    return l_days.agg(F.max("d")).first()[0]
-
+# Estimates are written with the report but not listed: their rows may vary.
+LISTING_ESTIMATES: dict[str, ListingJob] = {
+    "approx_host_count": approximate.approx_host_count,
+    "approx_price_quantiles": approximate.approx_price_quantiles,
+    "approx_neighbourhood_median_price": approximate.approx_neighbourhood_median_price,
+}
 
-def _of_day(exports: DataFrame, day: _dt.date | None) -> DataFrame:
-    if day is None:
-        return exports
-    return exports.where(F.to_date("exported_at") == F.lit(day))
+REVIEW_ESTIMATES: dict[str, ReviewJob] = {
+    "approx_reviewers_per_listing": approximate.approx_reviewers_per_listing,
+    "approx_review_heavy_hitters": approximate.approx_review_heavy_hitters,
+}
 
 
 def refresh_report(
@@ -134,47 +114,35 @@ def refresh_report(
     listing_exports: DataFrame,
     review_exports: DataFrame,
     output_dir: str,
-    day: _dt.date | None = None,
     parallelism: int = 4,
 ) -> DataFrame:
-    """Ingest one scrape day and write every analysis under ``output_dir``.
+    """Load all exports, every scrape, and write every analysis under ``output_dir``.
 
-    Returns the manifest: result name, rows written and table path.
+    Returns the manifest: each result's name and its number of rows. Ages are
+    measured to the current date.
     """
-    if day is None:
-        day = scrape_day(listing_exports, review_exports)
     out = output_dir.rstrip("/")
-    l_exports = _of_day(listing_exports, day)
-    r_exports = _of_day(review_exports, day)
-
-    # Parse once, write typed tables and quarantine tables, read back.
-    csv_exports.load_listings(l_exports).write.mode("overwrite").parquet(f"{out}/listings")
-    csv_exports.load_reviews(r_exports).write.mode("overwrite").parquet(f"{out}/reviews")
-    listings = spark.read.parquet(f"{out}/listings")
-    reviews = spark.read.parquet(f"{out}/reviews")
-
-    tasks: list[tuple[str, Callable[[], DataFrame]]] = [
-        ("listing_load_rejects", lambda: csv_exports.listing_load_rejects(l_exports)),
-        ("review_load_rejects", lambda: csv_exports.review_load_rejects(r_exports)),
-    ]
-    tasks += [(n, (lambda f=f: f(listings))) for n, f in LISTING_ANALYSES.items()]
-    tasks += [(n, (lambda f=f: f(reviews))) for n, f in REVIEW_ANALYSES.items()]
+    csv_exports.load_listings(listing_exports).write.parquet(f"{out}/results/load_listings")
+    csv_exports.load_reviews(review_exports).write.parquet(f"{out}/results/load_reviews")
+    listings = spark.read.parquet(f"{out}/results/load_listings")
+    reviews = spark.read.parquet(f"{out}/results/load_reviews")
+
+    tasks: list[tuple[str, Callable[[], DataFrame]]] = []
+    tasks += [(n, (lambda f=f: f(listings))) for n, f in (LISTING_ANALYSES | LISTING_ESTIMATES).items()]
+    tasks += [(n, (lambda f=f: f(reviews))) for n, f in (REVIEW_ANALYSES | REVIEW_ESTIMATES).items()]
     tasks += [(n, (lambda f=f: f(listings, reviews))) for n, f in PAIR_ANALYSES.items()]
 
-    def write_one(task: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int, str]:
+    def write_one(task: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int]:
         name, build = task
         path = f"{out}/results/{name}"
-        build().write.mode("overwrite").parquet(path)
-        return name, spark.read.parquet(path).count(), path
+        build().write.parquet(path)
+        return name, spark.read.parquet(path).count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        written = list(pool.map(write_one, tasks))
+        written = [("load_listings", listings.count()), ("load_reviews", reviews.count()), *pool.map(write_one, tasks)]
 
-    manifest = spark.createDataFrame(
-        [(name, rows, path, day) for name, rows, path in written],
-        "result string, rows bigint, path string, scrape_day date",
-    )
-    manifest.write.mode("overwrite").parquet(f"{out}/manifest")
+    listed = [row for row in written if row[0] not in LISTING_ESTIMATES | REVIEW_ESTIMATES]
+    spark.createDataFrame(listed, "result string, row_count bigint").write.parquet(f"{out}/manifest")
     return spark.read.parquet(f"{out}/manifest")
 
 

@@ -15,7 +15,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,8 +42,8 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Version numbers of a versioned table whose write completed (has _SUCCESS)."""
+def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Versions (``number-run``) of a table whose write completed (has _SUCCESS), by number."""
     fs, hpath = _fs_and_path(spark, table_dir)
     if not fs.exists(hpath):
         return []
@@ -51,16 +53,26 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
         if status.isDirectory() and name.startswith(VERSION_PREFIX):
             done = status.getPath().suffix("/_SUCCESS")
             if fs.exists(done):
-                versions.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(versions)
+                versions.append(name[len(VERSION_PREFIX):])
+    return sorted(versions, key=_number)
 
 
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """Latest committed version of a versioned table, or None when there is none."""
+def _number(version: str) -> int:
+    return int(version.partition("-")[0])
+
+
+def read_current(spark: SparkSession, table_dir: str, key: str | Sequence[str], order_col: str) -> DataFrame | None:
+    """Current rows of a versioned table, or None when there is none.
+
+    Runs that merged at the same time wrote versions with one number; their
+    latest rows by key together are the current state.
+    """
     versions = committed_versions(spark, table_dir)
     if not versions:
         return None
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{versions[-1]}")
+    newest = [f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{v}" for v in versions if _number(v) == _number(versions[-1])]
+    rows = spark.read.parquet(*newest)
+    return rows if len(newest) == 1 else latest_by_key(rows, key, order_col)
 
 
 def upsert_latest(
@@ -75,19 +87,24 @@ def upsert_latest(
     A key's row is replaced only by a row with a later ``order_col``; older
     or equal rows change nothing and keys never disappear.
     """
-    current = read_current(spark, table_dir)
+    current = read_current(spark, table_dir, key, order_col)
     versions = committed_versions(spark, table_dir)
     merged = (
         latest_by_key(updates, key, order_col)
         if current is None
         else merge_latest(current.select(*updates.columns), updates, key, order_col)
     )
-    target = f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{(versions[-1] + 1) if versions else 0}"
-    merged.write.mode("overwrite").parquet(target)
+    target = f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{_number(versions[-1]) + 1 if versions else 0}-{uuid.uuid4().hex[:8]}"
+    merged.write.parquet(target)
     return spark.read.parquet(target)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the whole table at ``path`` and return it as read back."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Write ``df`` as the whole table at ``path`` and return it as read back.
+
+    Each call writes a folder of its own, so results of earlier calls stay
+    readable. The newest folder is the table; older ones can go by age.
+    """
+    target = f"{path.rstrip('/')}/run={datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(target)
+    return spark.read.parquet(target)

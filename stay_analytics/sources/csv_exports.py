@@ -5,9 +5,10 @@ separators, ``"`` quotes with doubled quotes inside, and fields that may
 span lines. Parsing is expressed with Spark SQL functions, so it runs in the
 JVM next to the scan:
 
-1. ``regexp_extract_all`` cuts the body into records. A record is a run of
-   unquoted characters other than a newline, or quoted fields, which may
-   hold anything; so a newline inside quotes never ends a record.
+1. ``regexp_extract_all`` cuts the body into records. A field is quoted only
+   if its first character is a quote; then it may hold anything, so a newline
+   inside quotes never ends a record. Other quotes are ordinary text. Blank
+   lines are no records.
 2. ``posexplode`` turns records into rows numbered from 1 within the file;
    the first record is the header.
 3. A second regex cuts each record into fields; quoted fields lose their
@@ -30,14 +31,15 @@ from pyspark.sql import functions as F
 
 from stay_analytics.sources.tables import path_exists
 
-# Record: unquoted runs (no quote, no newline) and quoted fields, in any
-# order. Possessive quantifiers keep the regex engine from backtracking or
-# recursing per character on long fields.
-RECORD_PATTERN = r'(?:[^"\n]++|"(?:[^"]++|"")*+")++'
+# A quoted field and what follows its closing quote. Possessive quantifiers
+# keep the regex engine from backtracking or recursing on long fields.
+QUOTED = r'"(?:[^"]++|"")*+"'
 
-# Field: a quoted field or an unquoted run without commas, after the
-# record start or a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
+# Record: fields after a line break, so that every match takes a character.
+RECORD_PATTERN = rf"\n(?:{QUOTED}[^,\n]*+|[^,\n]*+)(?:,(?:{QUOTED}[^,\n]*+|[^,\n]*+))*+"
+
+# Field: what follows a comma, up to the next one outside quotes.
+FIELD_PATTERN = rf",({QUOTED}[^,]*+|[^,]*+)"
 
 # Strict value patterns per target type.
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
@@ -77,21 +79,25 @@ REVIEW_EXPORT_SCHEMA: tuple[tuple[str, str], ...] = (
 
 
 def _unquote(field: Column) -> Column:
-    """Field text without outer quotes and with doubled quotes restored; empty is NULL."""
-    quoted = field.startswith('"')
-    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    text = F.when(quoted, inner).otherwise(field)
+    """Field text without its quotes and with doubled quotes restored; empty is NULL."""
+    inner = F.regexp_extract(field, f"^({QUOTED})", 1)
+    rest = F.substring(field, F.length(inner) + 1, F.length(field))
+    plain = F.replace(F.substring(inner, F.lit(2), F.length(inner) - 2), F.lit('""'), F.lit('"'))
+    text = F.when(field.startswith('"') & (inner != ""), F.concat(plain, rest)).otherwise(field)
     return F.when(text != F.lit(""), text)
 
 
 def _split_fields(record: Column) -> Column:
     """Array of raw (still quoted) fields of one record."""
-    return F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
 
-def _strip_record_end(record: Column) -> Column:
-    # A CR before the record's newline belongs to a CRLF line end.
-    return F.regexp_replace(record, r"\r$", "")
+def _records(body: Column) -> Column:
+    """Array of a file's records without line ends and blank lines."""
+    found = F.regexp_extract_all(F.concat(F.lit("\n"), body), F.lit(RECORD_PATTERN), 0)
+    # A CR before the next line break belongs to a CRLF line end.
+    lines = F.transform(found, lambda r: F.regexp_replace(F.substring(r, F.lit(2), F.length(r)), r"\r\z", ""))
+    return F.filter(lines, lambda r: r != "")
 
 
 def export_records(exports: DataFrame) -> DataFrame:
@@ -102,18 +108,18 @@ def export_records(exports: DataFrame) -> DataFrame:
     """
     records = exports.select(
         "file_name",
-        F.regexp_extract_all(F.col("body"), F.lit(RECORD_PATTERN), 0).alias("_records"),
+        _records(F.col("body")).alias("_records"),
     )
     with_header = records.select(
         "file_name",
         F.transform(
-            _split_fields(_strip_record_end(F.element_at("_records", 1))), _unquote
+            _split_fields(F.get("_records", F.lit(0))), _unquote
         ).alias("header"),
         F.posexplode(F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))).alias(
             "_pos", "_record"
         ),
     )
-    fields = _split_fields(_strip_record_end(F.col("_record")))
+    fields = _split_fields(F.col("_record"))
     return with_header.select(
         "file_name",
         (F.col("_pos") + 1).cast("int").alias("record_no"),

@@ -55,35 +55,14 @@ def session_timestamps(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast("timestamp").alias(c) if c in ntz else F.col(c) for c in df.columns])
 
 
-def spread_scan(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a scan that yields fewer partitions than the cluster has cores.
-
-    Parquet splits at row-group boundaries, so a table stored as one large
-    row group scans in a single task and every per-row expression on it
-    (regex parsing, text scoring) runs on one core. Such a scan is spread
-    by ``key`` (deterministic on retry, no sort needed); column pruning
-    still applies below the exchange. Large inputs made of many files or
-    row groups already scan in parallel and are returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
-
-
 def read_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listing snapshots: one row per listing per scrape."""
     return session_timestamps(read_table(spark, base_dir, LISTINGS))
 
 
 def read_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Review captures: one row per review per scrape that captured it.
-
-    Reviews carry the long comment text that the sentiment and length jobs
-    scan with regular expressions, so a scan with too few partitions is
-    spread across the cores (see :func:`spread_scan`).
-    """
-    return spread_scan(session_timestamps(read_table(spark, base_dir, REVIEWS)), "id")
+    """Review captures: one row per review per scrape that captured it."""
+    return session_timestamps(read_table(spark, base_dir, REVIEWS))
 
 
 def read_listing_exports(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -138,3 +138,23 @@ def test_csv_files_read_like_export_bodies(spark, scratch_dir, folder):
             assert [f.name for f in got.schema.fields] == [n for n, _ in (
                 ce.REVIEW_EXPORT_SCHEMA if table == "review_exports" else ce.LISTING_EXPORT_SCHEMA)]
             assert sorted((tuple(r) for r in got.collect()), key=str) == expected
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_quotes_blank_lines_and_leading_empty_fields(spark, end):
+    """Odd records made up for the test, compared with Python's csv module."""
+    lines = [
+        "listing_id,id,date,reviewer_id,reviewer_name,comments",
+        ",2,2024-01-02,7,Ann,hello",
+        '1,3,2024-01-02,7,Ann,a 12" tv',
+        "",
+        '1,4,2024-01-02,7,Bo,"two ""words"", and a comma"',
+        '1,5,2024-01-02,7,Cy,another 9" one',
+        '"",6,2024-01-02,7,"",""',
+    ]
+    body = end.join(lines) + end
+    exports = spark.createDataFrame([(1, "odd.csv", T0, body)], EXPORT_SCHEMA)
+    expected = [tuple(v or None for v in row) for row in list(csv.reader(io.StringIO(body, newline="")))[1:] if row]
+    rows = ce.load_reviews(exports).collect()
+    assert [tuple(None if v is None else str(v) for v in r) for r in rows] == expected
+    assert ce.review_load_rejects(exports).count() == 0

@@ -149,3 +149,16 @@ def test_register_views_for_sql(spark, sf001_dir):
     assert views == ["stay_listings", "stay_reviews"]
     n = spark.sql("SELECT count(*) FROM stay_listings l JOIN stay_reviews r ON r.listing_id = l.id").first()[0]
     assert n > 0
+
+
+def test_longest_reviews_in_sql_by_hand(spark):
+    """Pairs count once per listing row, blank text stays, NULL text and unknown listings go."""
+    from stay_analytics.plans import sql_forms
+
+    listings = spark.createDataFrame([(1, "Loft"), (1, "Loft"), (2, None), (3, "Barn")], "id long, name string")
+    reviews = spark.createDataFrame(
+        [(1, 1, "abcd"), (2, 1, "  "), (3, 1, None), (4, 2, "abc"), (5, 2, "abc"), (None, 2, "x" * 9), (6, 3, "long enough"), (7, 9, "unknown listing")],
+        "id long, listing_id long, comments string",
+    )
+    rows = sql_forms.longest_reviews_sql(listings, reviews, min_reviews=2, k=5).collect()
+    assert [tuple(r) for r in rows] == [(2, None, 5.0, 2), (1, "Loft", 3.0, 4)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -60,10 +61,41 @@ def test_report_refresh_writes_every_result(spark, sf001_dir, scratch_dir):
     ).collect()
     names = {r.result for r in manifest}
     expected = set(report.LISTING_ANALYSES) | set(report.REVIEW_ANALYSES) | set(report.PAIR_ANALYSES)
-    assert expected | {"listing_load_rejects", "review_load_rejects"} == names
-    counts = {r.result: r.rows for r in manifest}
+    assert expected | {"load_listings", "load_reviews"} == names
+    counts = {r.result: r.row_count for r in manifest}
     assert counts["listing_count"] == 1
-    assert spark.read.parquet(f"{out}/results/listing_count").first()[0] == spark.read.parquet(f"{out}/listings").count()
+    assert spark.read.parquet(f"{out}/results/listing_count").first()[0] == counts["load_listings"]
+    assert spark.read.parquet(f"{out}/results/approx_host_count").count() == 1
+
+
+def test_report_takes_exports_of_different_days(spark, scratch_dir):
+    """Listing and review files are loaded whatever day each was exported on."""
+    schema = "export_id bigint, file_name string, exported_at timestamp, body string"
+    listing_file = "id,name,host_id,price\n1,Loft,7,$10.00\n2,Barn,7,$20.00\n"  # made up for the test
+    review_file = "listing_id,id,date,reviewer_id,reviewer_name,comments\n1,5,2024-01-02,9,Ann,lovely\n"
+    day = dt.datetime(2026, 1, 1)
+    listings = spark.createDataFrame([(1, "l.csv", day, listing_file)], schema)
+    reviews = spark.createDataFrame([(1, "r.csv", day + dt.timedelta(days=1), review_file)], schema)
+    rows = {r.result: r.row_count for r in report.refresh_report(spark, listings, reviews, os.path.join(scratch_dir, "report-days")).collect()}
+    assert (rows["load_listings"], rows["load_reviews"], rows["unreviewed_listings"]) == (2, 1, 1)
+
+
+def test_earlier_result_stays_readable_when_a_table_is_replaced(spark, scratch_dir):
+    from stay_analytics.plans import stored
+
+    table = os.path.join(scratch_dir, "replaced")
+    first = stored.replace_table(spark, spark.range(3), table)
+    second = stored.replace_table(spark, spark.range(5), table)
+    assert (first.count(), second.count()) == (3, 5)
+
+
+def test_versions_merged_at_the_same_time_both_count(spark, scratch_dir):
+    from stay_analytics.plans import stored
+
+    table = os.path.join(scratch_dir, "at-once")
+    for name, rows in (("a", [(1, 1), (2, 5)]), ("b", [(2, 3), (3, 1)])):
+        spark.createDataFrame(rows, "id long, at long").write.parquet(f"{table}/version=0-{name}")
+    assert _rows(stored.read_current(spark, table, "id", "at")) == [(1, 1), (2, 5), (3, 1)]
 
 
 def test_upsert_keeps_later_snapshots_and_every_key(spark, odd_dir, scratch_dir):
@@ -75,7 +107,7 @@ def test_upsert_keeps_later_snapshots_and_every_key(spark, odd_dir, scratch_dir)
     table = os.path.join(scratch_dir, "current-listings")
     stored.upsert_latest(spark, late, table, "id", "last_scraped")
     after = stored.upsert_latest(spark, early, table, "id", "last_scraped")
-    assert stored.committed_versions(spark, table) == [0, 1]
+    assert [v.partition("-")[0] for v in stored.committed_versions(spark, table)] == ["0", "1"]
     assert _rows(after) == _rows(snapshots.latest_listings(listings))
 
 

@@ -1,4 +1,4 @@
-"""Table readers: scan spreading and timestamp exposure."""
+"""Table readers: rows and timestamp exposure."""
 
 from __future__ import annotations
 
@@ -10,24 +10,15 @@ from stay_analytics.sources.tables import (
     path_exists,
     read_reviews,
     session_timestamps,
-    spread_scan,
     table_path,
 )
 
 
-def test_narrow_scan_is_spread_across_cores(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert spread_scan(narrow, "id").rdd.getNumPartitions() == cores
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_scan(wide, "id").rdd.getNumPartitions() == cores * 2
-
-
-def test_spreading_keeps_every_row(spark, sf001_dir):
+def test_reader_keeps_every_row(spark, sf001_dir):
     raw = spark.read.parquet(table_path(sf001_dir, "reviews"))
-    spread = read_reviews(spark, sf001_dir)
-    assert spread.count() == raw.count()
-    assert spread.exceptAll(session_timestamps(raw)).count() == 0
+    read = read_reviews(spark, sf001_dir)
+    assert read.count() == raw.count()
+    assert read.exceptAll(session_timestamps(raw)).count() == 0
 
 
 def test_wall_clock_timestamps_become_session_timestamps(spark):
