@@ -16,22 +16,26 @@ from stay_analytics.llm.near_duplicates import group_near_duplicates
 from stay_analytics.llm.packing import RANKS_FILE, pack_documents
 from stay_analytics.llm.quality import keep_sound
 from stay_analytics.llm.repeated_passages import without_repeated_passages
+from stay_analytics.llm.words import keep_batches_small
 from stay_analytics.session import checkpoint_root
 
 
 def reject_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
+    keep_batches_small(spark)
     return keep_sound(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
+    keep_batches_small(spark)
     firsts = group_near_duplicates(docs).where("is_first").select("doc_id")
     return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words and more that an earlier document has too."""
+    keep_batches_small(spark)
     return without_repeated_passages(docs)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import DoubleType, StructType
 from stay_analytics.llm.words import Words, blocks, mix, span_hashes, split_words
 
 # Labelled documents that the classifier is fitted on, chosen by hash.
-TRAINING_DOCUMENTS = 8_000
+TRAINING_DOCUMENTS = 5_000
 SLOT_BITS = 20
 # A feature is used if it separates the labels by so many standard errors.
 STANDARD_ERRORS = 4.0
@@ -61,8 +61,8 @@ def fit_classifier(texts: list[str | None], poor: np.ndarray, rounds: int = 300)
     rows, slots, at = [], [], 0
     for batch in blocks([pa.record_batch([pa.array(texts, pa.string())], ["text"])]):
         row, slot = _features(split_words(batch.column("text")))
-        rows.append(row + at)
-        slots.append(slot)
+        rows.append((row + at).astype(np.int32))
+        slots.append(slot.astype(np.int32))
         at += batch.num_rows
     row, slot = np.concatenate(rows), np.concatenate(slots)
     n, bad = len(poor), int(poor.sum())

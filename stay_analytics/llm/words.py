@@ -13,11 +13,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Bytes of text taken at a time, so that the 64-bit arrays stay small.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -53,6 +53,14 @@ def text_frame(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     )
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Send texts to Python workers in batches of a thousand rows, for the rest of the session.
+
+    Both sides of the transfer hold whole batches, and texts are long.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1_000)
+
+
 def powers(kind: str, size: int) -> np.ndarray:
     """Powers of the odd multiplier or of its inverse, modulo 2**64."""
     if len(_tables[kind]) < size:
