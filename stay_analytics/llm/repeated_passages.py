@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stay_analytics.llm.fm_index import FMIndex
-from stay_analytics.llm.words import WHITE_SPACE, Words, blocks, mix, powers, split_words, text_frame, word_grams
+from stay_analytics.llm.words import WHITE_SPACE, Words, blocks, keep_batches_small, mix, powers, split_words, text_frame, word_grams
 
 WINDOW, ANCHOR = 50, 8
 # Words in one FM-index.
@@ -194,6 +194,16 @@ def _windows(window: int):
     return split
 
 
+def _cut_windows(window: int):
+    """Cut out the stretches of anchors that no index takes, and hash their windows, in one Python worker."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        content = _cut_out(window)(batches)
+        yield from _windows(window)(batch.filter(pc.greater(batch.column("many"), ANCHOR_STRETCHES)) for batch in content)
+
+    return run
+
+
 def repeated_word_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     """Word ranges (``doc_id``, ``start``, ``stop``) that a smaller doc_id has too.
 
@@ -215,15 +225,12 @@ def repeated_word_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
         F.collect_list(F.struct("anchor", "first.place", "first.again", "many")).alias("stretches")
     )
     # All columns go on, so that this join and the caller's use one shuffle of the texts.
-    content = texts.join(shared.hint("shuffle_hash"), "doc_id").mapInArrow(
-        _cut_out(window), "anchor long, doc_id long, place long, again array<long>, many long, words binary"
-    )
+    listed = texts.join(shared.hint("shuffle_hash"), "doc_id")
+    content = listed.mapInArrow(_cut_out(window), "anchor long, doc_id long, place long, again array<long>, many long, words binary")
     few = content.where(F.col("many") <= ANCHOR_STRETCHES).repartition("anchor").sortWithinPartitions("anchor")
     matched = few.select("anchor", "doc_id", "place", "again", "words").mapInArrow(_search(window), SPAN)
     # An anchor with more stretches than an index takes: group the windows themselves.
-    windows = content.where(F.col("many") > ANCHOR_STRETCHES).select("doc_id", "place", "again", "words").mapInArrow(
-        _windows(window), "hash long, doc_id long, place long, again array<long>, start long"
-    )
+    windows = listed.mapInArrow(_cut_windows(window), "hash long, doc_id long, place long, again array<long>, start long")
     earliest = windows.groupBy("hash").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest")
     later = windows.join(earliest, "hash").where("doc_id > earliest").select("doc_id", F.col("start").alias("shift"), "place", "again")
     grouped = later.select("doc_id", "shift", every).select("doc_id", (F.col("start") + F.col("shift")).alias("start"), (F.col("start") + F.col("shift") + window).alias("stop"))
@@ -301,5 +308,6 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
 
 def repeated_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repeated passages of every document in a folder of tables."""
+    keep_batches_small(spark)
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
     return remove_repeated_passages(docs).drop("rest", "kept_text")
