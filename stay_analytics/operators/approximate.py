@@ -88,9 +88,9 @@ def approx_review_heavy_hitters(reviews: DataFrame, share: float = 0.01) -> Data
     """Listing ids (NULL included) holding at least ``share`` of all review rows.
 
     Counting per listing is a partial aggregate whose output has one row
-    per listing, so the counts are exact; the total row count is a scalar
-    subquery, so no row is gathered in one task.
+    per listing, so the counts are exact; the total is the sum of these
+    counts, as a scalar subquery.
     """
     counts = reviews.groupBy("listing_id").agg(F.count(F.lit(1)).alias("rows_estimate"))
-    total = reviews.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("rows_estimate")).scalar()
     return counts.where(F.col("rows_estimate") >= F.lit(share) * total)

@@ -193,18 +193,19 @@ def host_review_totals(listings: DataFrame, reviews: DataFrame) -> DataFrame:
         .distinct()
     )
     per_host = (
-        owners.join(review_keys, "listing_id")
+        owners.join(review_keys, "listing_id").groupBy("host_id").agg(F.count_distinct("review_id").alias("review_count"))
+    )
+    # Counted apart: a second distinct count in one aggregate would double the joined rows.
+    reviewed = reviews.select("listing_id").distinct()
+    listings_per_host = (
+        owners.join(reviewed.withColumn("_reviewed", F.lit(1)), "listing_id", "left")
         .groupBy("host_id")
-        .agg(
-            F.count_distinct("review_id").alias("review_count"),
-            F.count_distinct("listing_id").alias("reviewed_listings"),
-        )
+        .agg(F.count("_reviewed").alias("reviewed_listings"))
     )
-    hosts = owners.select("host_id").distinct()
-    return hosts.join(per_host, "host_id", "left").select(
+    return listings_per_host.join(per_host, "host_id", "left").select(
         "host_id",
         F.coalesce("review_count", F.lit(0)).alias("review_count"),
-        F.coalesce("reviewed_listings", F.lit(0)).alias("reviewed_listings"),
+        "reviewed_listings",
     )
 
 

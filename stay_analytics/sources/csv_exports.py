@@ -24,6 +24,7 @@ task, and many files parse in parallel.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -231,23 +232,26 @@ def ingest_exports(
 ) -> DataFrame:
     """Append newly exported files to a typed table, skipping files already ingested.
 
-    The table at ``table_dir`` is Parquet partitioned by ``file_name``, so a
-    rerun reads only the partition names to find what it has, and a file is
-    written whole or not at all by one partition write. Returns the whole
+    Each run writes its records to a folder of its own below ``table_dir`` and
+    then lists its files in a small table of names, which makes the run part of
+    the typed table. So a rerun finds loaded files without reading records, and
+    a run that stops half-way leaves nothing that counts. Returns the whole
     typed table after the append, with the source ``file_name``.
     """
     ddl = ", ".join(f"{name} {t}" for name, t in schema) + ", file_name string"
+    files, run = f"{table_dir}/files", uuid.uuid4().hex
     fresh = exports
-    if path_exists(spark, table_dir):
-        done = spark.read.schema(ddl).parquet(table_dir).select("file_name").distinct()
-        fresh = exports.join(done, "file_name", "left_anti")
-    records = export_records(fresh)
-    typed = records.select(
+    if path_exists(spark, files):
+        fresh = exports.join(spark.read.parquet(files).select("file_name"), "file_name", "left_anti")
+    typed = export_records(fresh).select(
         *[convert_text(_raw_value(name), t).alias(name) for name, t in schema],
         "file_name",
     )
-    typed.write.mode("append").partitionBy("file_name").parquet(table_dir)
-    return spark.read.schema(ddl).parquet(table_dir)
+    names = fresh.select("file_name", F.lit(run).alias("run"))
+    typed.write.parquet(f"{table_dir}/records/run={run}")
+    names.coalesce(1).write.mode("append").parquet(files)
+    runs = [r.run for r in spark.read.parquet(files).select("run").distinct().collect()] or [run]
+    return spark.read.schema(ddl).parquet(*[f"{table_dir}/records/run={r}" for r in runs])
 
 
 def ingest_listing_exports(spark: SparkSession, exports: DataFrame, table_dir: str) -> DataFrame:
