@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stay_analytics.operators import (
     approximate,
+    history,
     hosts,
     listings as listing_ops,
+    market,
     neighbourhoods,
     price_model,
     pricing,
@@ -415,3 +417,24 @@ def price_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def listing_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per scrape run, listings seen, new since the previous run, gone since it and kept."""
     return snapshots.listing_churn(read_listings(spark, base_dir))
+
+
+def listing_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the snapshots into the stored listing history of this source; return one row per version."""
+    table = f"{stored.source_tables_dir(spark, base_dir)}/listing_history"
+    return stored.merge_history(spark, read_listings(spark, base_dir), table).drop("scrape_times")
+
+
+def review_listing_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each review with its listing's price and rating on the day it was written."""
+    return history.review_listing_as_of(read_reviews(spark, base_dir), read_listings(spark, base_dir))
+
+
+def neighbourhood_market_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current supply, commercial hosts, prices and estimated income per neighbourhood."""
+    return market.neighbourhood_market_report(read_listings(spark, base_dir))
+
+
+def neighbourhood_review_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten words per neighbourhood that its guests use far more often than others."""
+    return market.neighbourhood_review_terms(read_reviews(spark, base_dir), read_listings(spark, base_dir))

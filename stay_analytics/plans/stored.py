@@ -21,6 +21,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stay_analytics.operators.history import listing_versions, merge_versions
 from stay_analytics.operators.snapshots import latest_by_key, merge_latest
 
 VERSION_PREFIX = "version="
@@ -61,18 +62,32 @@ def _number(version: str) -> int:
     return int(version.partition("-")[0])
 
 
-def read_current(spark: SparkSession, table_dir: str, key: str | Sequence[str], order_col: str) -> DataFrame | None:
-    """Current rows of a versioned table, or None when there is none.
+def read_newest(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """Rows of the newest version of a table, or None when there is none.
 
-    Runs that merged at the same time wrote versions with one number; their
-    latest rows by key together are the current state.
+    Runs that merged at the same time wrote versions with one number; all of
+    their rows are returned, for the caller to merge.
     """
     versions = committed_versions(spark, table_dir)
     if not versions:
         return None
     newest = [f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{v}" for v in versions if _number(v) == _number(versions[-1])]
-    rows = spark.read.parquet(*newest)
-    return rows if len(newest) == 1 else latest_by_key(rows, key, order_col)
+    return spark.read.parquet(*newest)
+
+
+def write_next(spark: SparkSession, rows: DataFrame, table_dir: str) -> DataFrame:
+    """Write ``rows`` as the next version of a table and return it as read back."""
+    versions = committed_versions(spark, table_dir)
+    number = _number(versions[-1]) + 1 if versions else 0
+    target = f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{number}-{uuid.uuid4().hex[:8]}"
+    rows.write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def read_current(spark: SparkSession, table_dir: str, key: str | Sequence[str], order_col: str) -> DataFrame | None:
+    """Current rows of a versioned table, the latest by key, or None when there is none."""
+    rows = read_newest(spark, table_dir)
+    return None if rows is None else latest_by_key(rows, key, order_col)
 
 
 def upsert_latest(
@@ -87,16 +102,20 @@ def upsert_latest(
     A key's row is replaced only by a row with a later ``order_col``; older
     or equal rows change nothing and keys never disappear.
     """
-    current = read_current(spark, table_dir, key, order_col)
-    versions = committed_versions(spark, table_dir)
+    current = read_newest(spark, table_dir)
     merged = (
         latest_by_key(updates, key, order_col)
         if current is None
         else merge_latest(current.select(*updates.columns), updates, key, order_col)
     )
-    target = f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{_number(versions[-1]) + 1 if versions else 0}-{uuid.uuid4().hex[:8]}"
-    merged.write.parquet(target)
-    return spark.read.parquet(target)
+    return write_next(spark, merged, table_dir)
+
+
+def merge_history(spark: SparkSession, listings: DataFrame, table_dir: str) -> DataFrame:
+    """Merge listing snapshots into the version history at ``table_dir`` and return the new history."""
+    history = read_newest(spark, table_dir)
+    merged = listing_versions(listings) if history is None else merge_versions(history, listings)
+    return write_next(spark, merged, table_dir)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
