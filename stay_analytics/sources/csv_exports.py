@@ -101,6 +101,12 @@ def _records(body: Column) -> Column:
     return F.filter(lines, lambda r: r != "")
 
 
+def header_fields(body: Column) -> Column:
+    """Column names in the first line of a file that is not blank."""
+    first_line = F.regexp_extract(body, r"\A[\r\n]*([^\r\n]*)", 1)
+    return F.transform(_split_fields(first_line), _unquote)
+
+
 def export_records(exports: DataFrame) -> DataFrame:
     """One row per data record: file_name, record_no (from 1), header and fields.
 
@@ -163,10 +169,12 @@ def _is_bad(raw: Column, type_name: str) -> Column:
     return raw.isNotNull() & convert_text(raw, type_name).isNull()
 
 
-def typed_records(records: DataFrame, schema: Sequence[tuple[str, str]]) -> DataFrame:
-    """Typed table from :func:`export_records`, one row per record, columns by name."""
+def typed_records(
+    records: DataFrame, schema: Sequence[tuple[str, str]], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Typed table from :func:`export_records`, one row per record, columns by name, then those to ``keep``."""
     return records.select(
-        *[convert_text(_raw_value(name), t).alias(name) for name, t in schema]
+        *[convert_text(_raw_value(name), t).alias(name) for name, t in schema], *keep
     )
 
 
@@ -243,10 +251,7 @@ def ingest_exports(
     fresh = exports
     if path_exists(spark, files):
         fresh = exports.join(spark.read.parquet(files).select("file_name"), "file_name", "left_anti")
-    typed = export_records(fresh).select(
-        *[convert_text(_raw_value(name), t).alias(name) for name, t in schema],
-        "file_name",
-    )
+    typed = typed_records(export_records(fresh), schema, keep=("file_name",))
     names = fresh.select("file_name", F.lit(run).alias("run"))
     typed.write.parquet(f"{table_dir}/records/run={run}")
     names.coalesce(1).write.mode("append").parquet(files)
