@@ -75,10 +75,17 @@ def read_newest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(*newest)
 
 
-def write_next(spark: SparkSession, rows: DataFrame, table_dir: str) -> DataFrame:
-    """Write ``rows`` as the next version of a table and return it as read back."""
+def newest_number(spark: SparkSession, table_dir: str) -> int | None:
+    """Number of a table's newest version, or None when there is none."""
     versions = committed_versions(spark, table_dir)
-    number = _number(versions[-1]) + 1 if versions else 0
+    return _number(versions[-1]) if versions else None
+
+
+def write_next(spark: SparkSession, rows: DataFrame, table_dir: str, number: int | None = None) -> DataFrame:
+    """Write ``rows`` as the next version of a table, or as version ``number``, and return it as read back."""
+    if number is None:
+        newest = newest_number(spark, table_dir)
+        number = 0 if newest is None else newest + 1
     target = f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{number}-{uuid.uuid4().hex[:8]}"
     rows.write.parquet(target)
     return spark.read.parquet(target)

@@ -11,12 +11,16 @@ Late reviews (an old review date captured by a later scrape) are ordinary
 rows here: no watermark is set on review dates, so a late row updates its
 own listing and month however old they are. State is then kept for every
 key, which is bounded by the number of listings (and listing-months), not
-by the number of reviews; for the deduplicating jobs it is one entry per
-review, so a cluster should use the RocksDB state store provider.
+by the number of reviews. The jobs that keep latest versions need no state:
+each batch merges into their table. Only the job that drops exact repeats
+keeps one entry per review, so a cluster should use the RocksDB state store
+provider for it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stay_analytics.functions.dates import month_start
 from stay_analytics.session import checkpoint_root
 from stay_analytics.functions.sentiment import sentiment_score
-from stay_analytics.streaming.sinks import changelog_writer, read_keyed_table
+from stay_analytics.streaming.sinks import BATCH_COLUMN, change_writer, merge_changes
 
 REVIEW_SCHEMA = (
     "id bigint, listing_id bigint, date date, reviewer_id bigint, "
@@ -63,13 +67,6 @@ def running_review_counts(captures: DataFrame) -> DataFrame:
     return captures.groupBy("listing_id").agg(F.count(F.lit(1)).alias("number_of_reviews"))
 
 
-def running_latest(captures: DataFrame, key: str, order_col: str, columns: tuple[str, ...]) -> DataFrame:
-    """Latest version per key: ``max_by`` kept in state, updated per batch."""
-    packed = F.struct(*[F.col(c) for c in columns])
-    latest = captures.groupBy(key).agg(F.max_by(packed, F.col(order_col)).alias("_latest"))
-    return latest.select(*[F.col(f"_latest.{c}").alias(c) for c in columns])
-
-
 def distinct_captures(captures: DataFrame, watermark_delay: str | None = None) -> DataFrame:
     """Review rows without exact repeats: first arrival per (id, scraped_at).
 
@@ -120,25 +117,25 @@ def stream_folders(
 
 
 def run_keyed(
-    result: DataFrame, table_dir: str, checkpoint_dir: str, query_name: str | None = None
-) -> StreamingQuery:
-    """Run an aggregating stream over everything that has landed, updating a keyed table.
+    result: DataFrame, table_dir: str, checkpoint_dir: str, keys: Sequence[str], order_col: str = BATCH_COLUMN
+) -> DataFrame:
+    """Run a stream over everything that has landed, update its keyed table and return that.
 
     Uses the ``availableNow`` trigger: all landed files are processed in
     micro-batches bounded by the source's rate limit, then the query stops.
     Starting it again later picks up only files that landed since.
     """
-    writer = (
+    spark, table_dir = result.sparkSession, table_dir.rstrip("/")
+    query = (
         result.writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(table_dir))
+        .foreachBatch(change_writer(table_dir, keys, order_col))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
+        .start()
     )
-    if query_name:
-        writer = writer.queryName(query_name)
-    query = writer.start()
     query.awaitTermination()
-    return query
+    table = merge_changes(spark, table_dir, keys, order_col)
+    return spark.createDataFrame([], result.schema) if table is None else table
 
 
 def run_append(result: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
@@ -163,8 +160,7 @@ def stream_review_counts(
     """Keep review-row counts per listing; returns the current result table."""
     table_dir, checkpoint_dir = stream_folders(spark, "stream_review_counts", table_dir, checkpoint_dir)
     captures = read_capture_stream(spark, landing_dir, REVIEW_SCHEMA, max_files_per_trigger)
-    run_keyed(running_review_counts(captures), table_dir, checkpoint_dir)
-    return read_keyed_table(spark, table_dir, ["listing_id"])
+    return run_keyed(running_review_counts(captures), table_dir, checkpoint_dir, ["listing_id"])
 
 
 def stream_latest_reviews(
@@ -175,8 +171,7 @@ def stream_latest_reviews(
     """Upsert the latest capture of each review id; returns the current table."""
     table_dir, checkpoint_dir = stream_folders(spark, "stream_latest_reviews", table_dir, checkpoint_dir)
     captures = read_capture_stream(spark, landing_dir, REVIEW_SCHEMA, max_files_per_trigger)
-    run_keyed(running_latest(captures, "id", "scraped_at", REVIEW_COLUMNS), table_dir, checkpoint_dir)
-    return read_keyed_table(spark, table_dir, ["id"])
+    return run_keyed(captures, table_dir, checkpoint_dir, ["id"], "scraped_at")
 
 
 def stream_distinct_reviews(
@@ -199,8 +194,7 @@ def stream_review_sentiment(
     """Keep mean sentiment per listing; returns the current result table."""
     table_dir, checkpoint_dir = stream_folders(spark, "stream_review_sentiment", table_dir, checkpoint_dir)
     captures = read_capture_stream(spark, landing_dir, REVIEW_SCHEMA, max_files_per_trigger)
-    run_keyed(running_sentiment(captures), table_dir, checkpoint_dir)
-    return read_keyed_table(spark, table_dir, ["listing_id"])
+    return run_keyed(running_sentiment(captures), table_dir, checkpoint_dir, ["listing_id"])
 
 
 def stream_monthly_review_counts(
@@ -211,8 +205,7 @@ def stream_monthly_review_counts(
     """Keep review rows per listing and month; returns the current result table."""
     table_dir, checkpoint_dir = stream_folders(spark, "stream_monthly_review_counts", table_dir, checkpoint_dir)
     captures = read_capture_stream(spark, landing_dir, REVIEW_SCHEMA, max_files_per_trigger)
-    run_keyed(running_monthly_counts(captures), table_dir, checkpoint_dir)
-    return read_keyed_table(spark, table_dir, ["listing_id", "month"])
+    return run_keyed(running_monthly_counts(captures), table_dir, checkpoint_dir, ["listing_id", "month"])
 
 
 def stream_latest_listings(
@@ -223,6 +216,4 @@ def stream_latest_listings(
     """Upsert the latest snapshot of each listing id; returns the current table."""
     table_dir, checkpoint_dir = stream_folders(spark, "stream_latest_listings", table_dir, checkpoint_dir)
     captures = read_capture_stream(spark, landing_dir, LISTING_SCHEMA, max_files_per_trigger)
-    columns = tuple(f.split(" ")[0] for f in LISTING_SCHEMA.split(", "))
-    run_keyed(running_latest(captures, "id", "last_scraped", columns), table_dir, checkpoint_dir)
-    return read_keyed_table(spark, table_dir, ["id"])
+    return run_keyed(captures, table_dir, checkpoint_dir, ["id"], "last_scraped")

@@ -1,9 +1,10 @@
 """Result tables fed by streaming queries.
 
-A keyed result table is a changelog: every micro-batch writes the rows it
-updated to its own folder, ``batch_id=<n>``, replacing that folder if the
-batch runs again after a failure. Replays therefore never duplicate rows,
-and the current table is the row with the highest ``batch_id`` per key.
+A keyed result table has one row per key. Every micro-batch appends the rows it
+updated to a folder of changes, ``changes/batch_id=<n>``. When the stream has
+taken in all that landed, the changes since the last time merge into the next
+version of the table, under ``rows``. A batch that runs again after a failure
+adds the same rows a second time, which the merge collapses.
 Append-only results use Spark's file sink, whose commit log gives
 exactly-once output on its own.
 """
@@ -13,36 +14,43 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stay_analytics.operators.snapshots import latest_by_key
+from stay_analytics.plans.stored import newest_number, read_newest, write_next
+from stay_analytics.sources.tables import path_exists
 
 BATCH_COLUMN = "batch_id"
 
 
-def changelog_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing each batch's updated rows idempotently."""
-    base = table_dir.rstrip("/")
+def change_writer(table_dir: str, keys: Sequence[str], order_col: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function adding a batch's newest row of each key to the table's changes."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/{BATCH_COLUMN}={batch_id}")
+        # Rows of a running aggregate are one for each key already.
+        rows = batch if order_col == BATCH_COLUMN else latest_by_key(batch, keys, order_col)
+        rows.write.mode("append").parquet(f"{table_dir}/changes/{BATCH_COLUMN}={batch_id}")
 
     return write_batch
 
 
-def read_keyed_table(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
-    """Current rows of a changelog table: the latest batch's row for every key."""
-    log = spark.read.parquet(table_dir)
-    current = latest_by_key(log, list(keys), BATCH_COLUMN)
-    return current.drop(BATCH_COLUMN)
+def merge_changes(spark: SparkSession, table_dir: str, keys: Sequence[str], order_col: str) -> DataFrame | None:
+    """Merge the changes since the last version into the keyed table and return it.
 
-
-def compact_keyed_table(
-    spark: SparkSession, table_dir: str, keys: Sequence[str], target_dir: str
-) -> DataFrame:
-    """Write the current rows of a changelog table to ``target_dir`` and read them back.
-
-    Long-running streams accumulate one folder per batch; compaction into a
-    fresh folder bounds what later reads have to merge.
+    Of a key's rows that with the greatest ``order_col`` stays: the batch
+    number for running aggregates, a time for snapshots. None before the first
+    batch.
     """
-    read_keyed_table(spark, table_dir, keys).write.mode("overwrite").parquet(target_dir)
-    return spark.read.parquet(target_dir)
+    rows_dir, changes_dir = f"{table_dir}/rows", f"{table_dir}/changes"
+    if not path_exists(spark, changes_dir):
+        return None
+    changes = spark.read.parquet(changes_dir)
+    newest = changes.agg(F.max(BATCH_COLUMN)).first()[0]
+    merged = newest_number(spark, rows_dir)
+    if newest is None or newest == merged:
+        return read_newest(spark, rows_dir)
+    if merged is not None:
+        changes = changes.where(F.col(BATCH_COLUMN) > merged).unionByName(
+            read_newest(spark, rows_dir).withColumn(BATCH_COLUMN, F.lit(merged))
+        )
+    return write_next(spark, latest_by_key(changes, keys, order_col).drop(BATCH_COLUMN), rows_dir, newest)

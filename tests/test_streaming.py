@@ -6,6 +6,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stay_analytics.operators import reviews as review_ops
@@ -13,6 +14,7 @@ from stay_analytics.operators import snapshots
 from stay_analytics.operators.sentiment import review_sentiment
 from stay_analytics.sources.tables import read_listings, read_reviews
 from stay_analytics.streaming import jobs as sj
+from stay_analytics.streaming.sinks import change_writer
 
 
 def rows(df):
@@ -50,6 +52,42 @@ def test_counts_survive_a_restart(spark, sf001_dir, run_dir):
     assert rows(final) == rows(review_ops.reviews_per_listing(reviews))
 
 
+@pytest.mark.parametrize(
+    "job, key, expected",
+    [
+        (sj.stream_review_counts, ["listing_id"], review_ops.reviews_per_listing),
+        (sj.stream_latest_reviews, ["id"], snapshots.latest_reviews),
+        (sj.stream_monthly_review_counts, ["listing_id", "month"],
+         lambda r: review_ops.monthly_review_counts(r).drop("distinct_reviews")),
+    ],
+)
+def test_a_stop_after_a_batch_was_written_repeats_nothing(spark, odd_dir, run_dir, monkeypatch, job, key, expected):
+    reviews = read_reviews(spark, odd_dir)
+    landing, table, ckpt = (os.path.join(run_dir, n) for n in ("landing", "table", "ckpt"))
+    days = land(reviews, "scraped_at", landing)
+    assert len(days) > 2
+
+    def writer_that_stops(*args):
+        write = change_writer(*args)
+
+        def write_batch(batch, batch_id):
+            write(batch, batch_id)
+            if batch_id == 1:
+                raise RuntimeError("stopped before the batch was committed")
+
+        return write_batch
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sj, "change_writer", writer_that_stops)
+        with pytest.raises(StreamingQueryException):
+            job(spark, landing, table, ckpt, max_files_per_trigger=1)
+    final = job(spark, landing, table, ckpt, max_files_per_trigger=1)
+    assert rows(final) == rows(expected(reviews))
+    # The stored table itself has one row for each key, also after nothing new landed.
+    assert final.select(*key).distinct().count() == final.count()
+    assert rows(job(spark, landing, table, ckpt)) == rows(final)
+
+
 def test_latest_and_distinct_reviews(spark, odd_dir, run_dir):
     reviews = read_reviews(spark, odd_dir)
     landing = os.path.join(run_dir, "landing")
