@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stay_analytics.functions.prices import price_number
 from stay_analytics.operators.snapshots import latest_by_key
+from stay_analytics.session import ensure_checkpoint_dir
 
 CATEGORICAL = ("room_type", "neighbourhood_cleansed")
 NUMERIC = (
@@ -57,9 +58,9 @@ def price_pipeline(
     little of the price, the estimate stays near the typical price instead
     of fitting noise.
     """
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL
-    ]
+    indexer = StringIndexer(
+        inputCols=list(CATEGORICAL), outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL],
         outputCols=[f"{c}_vec" for c in CATEGORICAL],
@@ -77,7 +78,7 @@ def price_pipeline(
         maxIter=max_iter, maxDepth=max_depth, seed=seed, subsamplingRate=0.8,
         stepSize=step, minInstancesPerNode=min_leaf,
     )
-    return Pipeline(stages=[*indexers, encoder, imputer, assembler, booster])
+    return Pipeline(stages=[indexer, encoder, imputer, assembler, booster])
 
 
 def training_rows(features: DataFrame) -> DataFrame:
@@ -103,8 +104,14 @@ def score_listings(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def listing_price_model(listings: DataFrame, seed: int = 7) -> DataFrame:
-    """Fair price for every current listing, from a model fitted on priced listings."""
-    features = price_features(listings)
+    """Fair price for every current listing, from a model fitted on priced listings.
+
+    Every fitting stage and the scoring read the features, so they are
+    written once to the session's checkpoint folder.
+    """
+    spark = listings.sparkSession
+    ensure_checkpoint_dir(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
+    features = price_features(listings).checkpoint()
     model = price_pipeline(seed=seed).fit(training_rows(features))
     return score_listings(model, features)
 

@@ -222,34 +222,27 @@ def listing_churn(listings: DataFrame, gap_days: int = 1) -> DataFrame:
         listings.select("id", F.to_date("last_scraped").alias("scrape_date"))
         .join(F.broadcast(runs.select("scrape_date", "run")), "scrape_date")
         .select("id", "run")
+        .repartition("id")
         .distinct()
     )
-    previous = pairs.select(F.col("id").alias("_pid"), (F.col("run") + 1).alias("_next_run"))
-    seen = pairs.join(
-        previous,
-        (F.col("id") == F.col("_pid")) & (F.col("run") == F.col("_next_run")),
-        "left",
-    )
-    per_run = seen.groupBy("run").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.count_if(F.col("_pid").isNull()).alias("new_listings"),
-        F.count_if(F.col("_pid").isNotNull()).alias("kept_listings"),
-    )
-    gone = (
-        previous.join(
-            pairs, (F.col("_pid") == F.col("id")) & (F.col("_next_run") == F.col("run")), "left_anti"
+    by_run = Window.partitionBy("id").orderBy("run")
+    kept = F.coalesce(F.lag("run").over(by_run) == F.col("run") - 1, F.lit(False))
+    leaves = F.coalesce(F.lead("run").over(by_run) != F.col("run") + 1, F.lit(True))
+    per_run = (
+        pairs.select("run", kept.alias("_kept"), leaves.alias("_leaves"))
+        .groupBy("run")
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            F.count_if(~F.col("_kept")).alias("new_listings"),
+            F.count_if("_leaves").alias("_leaving"),
+            F.count_if("_kept").alias("kept_listings"),
         )
-        .groupBy(F.col("_next_run").alias("run"))
-        .agg(F.count(F.lit(1)).alias("gone_listings"))
     )
     run_dates = runs.select("run", "run_start", "run_end").distinct()
-    return (
-        per_run.join(gone, "run", "left")
-        .join(F.broadcast(run_dates), "run")
-        .select(
-            "run", "run_start", "run_end", "listings", "new_listings",
-            F.coalesce("gone_listings", F.lit(0)).alias("gone_listings"), "kept_listings",
-        )
+    # One row per run from here on; those that leave a run are gone in the next.
+    gone = F.coalesce(F.lag("_leaving").over(Window.orderBy("run")), F.lit(0))
+    return per_run.join(run_dates, "run").select(
+        "run", "run_start", "run_end", "listings", "new_listings", gone.alias("gone_listings"), "kept_listings"
     )
 
 
