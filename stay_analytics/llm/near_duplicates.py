@@ -4,7 +4,9 @@ A text is its groups of five consecutive words, each labelled with how often
 it has occurred before. A sketch holds the few labelled groups with the
 smallest hashes, in text order, so two sketches agree only if the texts share
 these groups in the same order. Documents with an equal sketch are candidates;
-an alignment of their texts within a band decides.
+an alignment of their texts within a band decides. Large groups of candidates
+are first compared with a few of their members, and what these don't connect
+is then compared through the rarest groups of words.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ SIMILARITY = 0.8
 # At the similarity limit two texts share a sketch with probability 0.8 ** 3,
 # and miss all sixteen in one case of 100,000.
 SKETCHES, SKETCH_GROUPS = 16, 3
+# Counters that tell how common a group of words is; several groups share one.
+COUNTERS = 1 << 20
 
 
 def text_groups(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -136,7 +140,8 @@ def candidate_pairs(texts: DataFrame, similarity: float) -> DataFrame:
 
     In each group with an equal sketch, all are paired with the first document,
     mostly the one that others were copied from, and with two more, others for
-    each sketch. So large groups give few pairs and still hold together.
+    each sketch. So large groups give few pairs and mostly hold together;
+    ``remaining_pairs`` has the others.
     """
     rows = texts.select("doc_id", "size", F.posexplode("sketches").alias("nth", "sketch"))
     turn = F.struct(F.xxhash64("doc_id", "nth").alias("turn"), "doc_id", "size")
@@ -148,6 +153,74 @@ def candidate_pairs(texts: DataFrame, similarity: float) -> DataFrame:
     return pairs.select(F.least("doc_id", "head.doc_id").alias("a"), F.greatest("doc_id", "head.doc_id").alias("b")).distinct()
 
 
+def _count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in blocks(batches):
+        _, groups, first = text_groups(batch.column("text"))
+        labelled = _label(groups, np.repeat(np.arange(batch.num_rows), np.diff(first)))
+        counter, count = np.unique(labelled % np.uint64(COUNTERS), return_counts=True)
+        yield pa.record_batch([pa.array(counter.astype(np.int64)), pa.array(count)], ["counter", "count"])
+
+
+def _rarest(shared, similarity: float):
+    """The rarest groups of each text, as many as it may lack in a similar text and one more."""
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            _, groups, first = text_groups(batch.column("text"))
+            size = np.diff(first)
+            text = np.repeat(np.arange(batch.num_rows), size)
+            labelled = _label(groups, text)
+            order = np.lexsort((labelled, shared.value[labelled % np.uint64(COUNTERS)], text))
+            place = np.arange(len(order)) - first[text]
+            kept = place <= (size - np.ceil(similarity * size - 1e-9))[text]
+            rows = batch.select(["doc_id", "size", "family", "members"]).take(pa.array(text[kept]))
+            yield pa.record_batch([*rows.columns, pa.array(labelled[order][kept].view(np.int64)), pa.array(place[kept])], [*rows.schema.names, "words", "place"])
+
+    return rarest
+
+
+def undecided(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """Documents that share a sketch with others that ``links`` don't connect them with.
+
+    ``family`` is the smallest id that a document is connected with, and
+    ``members`` says how many documents are. Groups of up to three documents
+    are decided, as each was paired with each.
+    """
+    families = connected(links).toDF("doc_id", "family")
+    rows = texts.join(families, "doc_id", "left").withColumn("family", F.coalesce("family", "doc_id"))
+    shared = rows.select("doc_id", "size", "family", F.posexplode("sketches").alias("nth", "sketch"))
+    several = shared.groupBy("nth", "sketch").agg(F.count("*").alias("n"), F.min("family").alias("low"), F.max("family").alias("high")).where("n > 3 and low < high")
+    found = shared.join(several, ["nth", "sketch"], "left_semi").select("doc_id", "size", "family").distinct()
+    return found.join(found.groupBy("family").agg(F.count("*").alias("members")), "family")
+
+
+def remaining_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (``a``, ``b``) of different families that may be similar; no similar pair is left out.
+
+    Put in one order, the groups of two similar texts must meet among the first
+    of both: each text lacks few of the other's. With rare groups first, texts
+    that have only a common template don't meet. ``texts`` has the columns
+    of ``undecided`` and the text.
+    """
+    counts = texts.mapInArrow(_count_groups, "counter long, count long").groupBy("counter").agg(F.sum("count").alias("count")).toArrow()
+    common = np.zeros(COUNTERS, np.int64)
+    common[counts["counter"].to_numpy()] = counts["count"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(common)
+    rows = texts.mapInArrow(_rarest(shared, similarity), "doc_id long, size long, family long, members long, words long, place long").checkpoint()
+    # Of two families at least one isn't the largest, so its documents look for all others.
+    largest = rows.groupBy("words").agg(F.min("family").alias("low"), F.max("family").alias("high"), F.max(F.struct("members", "family")).alias("largest"))
+    smaller = rows.join(largest.where("low < high"), "words").where("family != largest.family").select("words", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "size", "family", "place")])
+    least = F.ceil(similarity / (1 + similarity) * (F.col("size") + F.col("size_a")) - 1e-9)
+    near = (F.col("family") != F.col("family_a")) & (F.col("place") + least <= F.col("size")) & (F.col("place_a") + least <= F.col("size_a"))
+    return smaller.join(rows, "words").where(near).select(F.least("doc_id", "doc_id_a").alias("a"), F.greatest("doc_id", "doc_id_a").alias("b")).distinct()
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose texts an alignment finds similar."""
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(_verify(similarity), "a long, b long").checkpoint()
+
+
 def connected(pairs: DataFrame) -> DataFrame:
     """The smallest id that each id (``node``) is connected with (``group``).
 
@@ -180,10 +253,11 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     sketched = texts.mapInArrow(_sketch, "doc_id long, copy long, check long, size long, sketches array<long>").checkpoint()
     copies = ["copy", "check"]
     distinct = sketched.groupBy(copies).agg(F.min(F.struct("doc_id", "size", "sketches")).alias("first")).select(*copies, "first.*")
-    pairs = candidate_pairs(distinct.where("size > 0"), similarity).checkpoint()
-    with_a = pairs.join(texts.toDF("a", "text_a"), "a")
-    links = with_a.join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(_verify(similarity), "a long, b long")
-    groups = connected(links)
+    candidates = distinct.where("size > 0")
+    links = similar_pairs(candidate_pairs(candidates, similarity).checkpoint(), texts, similarity)
+    left = undecided(candidates, links).join(texts, "doc_id").checkpoint()
+    more = similar_pairs(remaining_pairs(left, similarity), left.select("doc_id", "text"), similarity)
+    groups = connected(links.unionAll(more))
     firsts = distinct.select(*copies, F.col("doc_id").alias("node")).join(groups, "node", "left").select(*copies, F.coalesce("group", "node").alias("group_id"))
     return sketched.select("doc_id", *copies).join(firsts, copies).select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("is_first"))
 

@@ -75,6 +75,21 @@ def test_near_duplicates(docs):
     assert found == expected
 
 
+def test_near_duplicates_with_a_common_template(spark):
+    """Pairs of similar texts among many that share a template, against all pairs."""
+    rng = random.Random(8)
+    make = lambda n: ["".join(rng.choices("abcdefgh", k=8)) for _ in range(n)]
+    template, texts = make(300), []
+    for _ in range(150):
+        shared = make(24)
+        texts += [" ".join(template + shared + make(34)) for _ in range(2)]
+    grams = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    expected = {i: next(j for j in range(i + 1) if len(grams[i] & grams[j]) >= 0.8 * len(grams[i] | grams[j])) for i in range(len(texts))}
+    assert len(set(expected.values())) == 150
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert {r.doc_id: r.group_id for r in near_duplicates.group_near_duplicates(rows).collect()} == expected
+
+
 def test_benchmark_overlap(spark, docs):
     texts = _texts()
     items = [(1, " ".join((texts[5] or "").split()[10:40])), (2, "ONE"), (3, None), (4, ""), (2, "one"), (10, " ".join((texts[8] or "").split()[:13]))]
