@@ -179,14 +179,13 @@ def _rarest(shared, similarity: float):
     return rarest
 
 
-def undecided(texts: DataFrame, links: DataFrame) -> DataFrame:
-    """Documents that share a sketch with others that ``links`` don't connect them with.
+def undecided(texts: DataFrame, families: DataFrame) -> DataFrame:
+    """Documents that share a sketch with others outside their family.
 
-    ``family`` is the smallest id that a document is connected with, and
-    ``members`` says how many documents are. Groups of up to three documents
+    ``families`` has the smallest id that a ``doc_id`` is connected with; others
+    are their own ``family``. ``members`` counts a family's documents here. Groups of up to three documents
     are decided, as each was paired with each.
     """
-    families = connected(links).toDF("doc_id", "family")
     rows = texts.join(families, "doc_id", "left").withColumn("family", F.coalesce("family", "doc_id"))
     shared = rows.select("doc_id", "size", "family", F.posexplode("sketches").alias("nth", "sketch"))
     several = shared.groupBy("nth", "sketch").agg(F.count("*").alias("n"), F.min("family").alias("low"), F.max("family").alias("high")).where("n > 3 and low < high")
@@ -255,10 +254,14 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     distinct = sketched.groupBy(copies).agg(F.min(F.struct("doc_id", "size", "sketches")).alias("first")).select(*copies, "first.*")
     candidates = distinct.where("size > 0")
     links = similar_pairs(candidate_pairs(candidates, similarity).checkpoint(), texts, similarity)
-    left = undecided(candidates, links).join(texts, "doc_id").checkpoint()
+    families = connected(links).toDF("doc_id", "family")
+    left = undecided(candidates, families).join(texts, "doc_id").checkpoint()
     more = similar_pairs(remaining_pairs(left, similarity), left.select("doc_id", "text"), similarity)
-    groups = connected(links.unionAll(more))
-    firsts = distinct.select(*copies, F.col("doc_id").alias("node")).join(groups, "node", "left").select(*copies, F.coalesce("group", "node").alias("group_id"))
+    family = left.select("doc_id", "family")
+    joined = more.join(family.toDF("a", "family_a"), "a").join(family.toDF("b", "family_b"), "b").select(F.col("family_a").alias("a"), F.col("family_b").alias("b")).distinct()
+    groups = connected(joined).toDF("family", "group")
+    own = distinct.select(*copies, "doc_id").join(families, "doc_id", "left").select(*copies, F.coalesce("family", "doc_id").alias("family"))
+    firsts = own.join(groups, "family", "left").select(*copies, F.coalesce("group", "family").alias("group_id"))
     return sketched.select("doc_id", *copies).join(firsts, copies).select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("is_first"))
 
 
