@@ -10,6 +10,7 @@ cutting documents.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -33,13 +34,19 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-def load_encoder(path: str):
-    """Byte-level BPE from a file of ranks."""
+def added_tokens(path: str) -> dict[str, int]:
+    """The vocabulary's added tokens, from the .json file beside the file of ranks."""
+    with open(f"{os.path.splitext(path)[0]}.json", encoding="utf-8") as vocabulary:
+        return {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
+
+
+def load_encoder(path: str, added: dict[str, int] | None = None):
+    """Byte-level BPE from a file of ranks, with added tokens if given."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added or {})
 
 
 class Packer:
@@ -120,13 +127,13 @@ def _rows(sequences: list[list[tuple]], first_id: int) -> pa.RecordBatch:
 
 def _pack_task(ranks_path: str, size: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = load_encoder(ranks_path), Packer(size)
+        encoder, packer = load_encoder(ranks_path, added_tokens(ranks_path)), Packer(size)
         # Sequences are numbered within their task, which comes first in the id.
         next_id = TaskContext.get().partitionId() << 33
         for batch in blocks(batches):
             done = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.append(encoder.encode_to_numpy(text, disallowed_special=()).astype("<u4"), np.uint32(END_ID))
+                ids = np.append(encoder.encode_to_numpy(text, allowed_special="all").astype("<u4"), np.uint32(END_ID))
                 for start in range(0, len(ids), size):
                     done += packer.add((doc_id, start, ids[start : start + size], len(ids)))
             if sum(packer.count) > OPEN_SEQUENCES:
@@ -150,7 +157,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, size: int = SEQUENCE_TOKENS
     but for at most a few short ones whose lengths are powers of two.
 
     Repeated rows are packed as often as they occur; an empty table gives no
-    rows. Strings that look like special tokens are ordinary text.
+    rows. The vocabulary's added tokens, such as <|endoftext|>, are
+    found in the text and have one id each.
     """
     return text_frame(docs).mapInArrow(_pack_task(ranks_path, size), PIECE)
 

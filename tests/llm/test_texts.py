@@ -128,9 +128,14 @@ def test_search_finds_what_scoring_every_document_finds(spark, docs, tmp_path):
         assert found[query] == best
 
 
-def test_packing_round_trip(docs):
+def test_packing_round_trip(spark, docs):
     from tokenizers import Tokenizer
 
+    # Made-up texts with the vocabulary's added token.
+    texts = [*_texts(), "One text.<|endoftext|>Another <|endoftext|> one", "<|endoftext|>"]
+    added = [(i, texts[i], None, None, None) for i in range(len(texts) - 2, len(texts))]
+    docs = docs.unionAll(spark.createDataFrame(added, DOCS))
+
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     rows = packing.pack_documents(docs, os.path.join(folder, packing.RANKS_FILE), size=128).collect()
@@ -142,7 +147,7 @@ def test_packing_round_trip(docs):
     for r in rows:
         pieces[r.doc_id].append(r)
         sequences[r.sequence_id].append(r)
-    for i, text in enumerate(_texts()):
+    for i, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         at = 0
         for r in sorted(pieces[i], key=lambda r: r.start):
