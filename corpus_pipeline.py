@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what its predecessor kept. All but the last return documents
-in their own columns. Documents need distinct ids that aren't null.
+in their own columns. Ids must be distinct; documents without an id are told
+apart by keys that hold within a stage.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stay_analytics.llm.decontamination import benchmark_overlap
 from stay_analytics.llm.near_duplicates import group_near_duplicates
@@ -20,6 +22,19 @@ from stay_analytics.llm.words import keep_batches_small
 from stay_analytics.session import checkpoint_root
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """Give documents without an id a key of their own as ``doc_id``; ``has_id`` tells them apart.
+
+    These rows are stored, so that each keeps its key when it is read again.
+    """
+    unnamed = docs.where("doc_id IS NULL").withColumn("doc_id", F.xxhash64(F.monotonically_increasing_id(), "text")).checkpoint()
+    return docs.where("doc_id IS NOT NULL").withColumn("has_id", F.lit(True)).unionByName(unnamed.withColumn("has_id", F.lit(False)))
+
+
+def _without_keys(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.withColumn("doc_id", F.when(F.col("has_id"), F.col("doc_id"))).select(*columns)
+
+
 def reject_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
     keep_batches_small(spark)
@@ -27,22 +42,25 @@ def reject_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep the first document of each group of near-duplicates, one with an id if there is any."""
     keep_batches_small(spark)
-    firsts = group_near_duplicates(docs).where("is_first").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
+    keyed = _with_keys(docs)
+    groups = group_near_duplicates(keyed).join(keyed.where("NOT has_id").select("doc_id", F.lit(1).alias("unnamed")), "doc_id", "left")
+    firsts = groups.groupBy("group_id").agg(F.min(F.struct(F.coalesce("unnamed", F.lit(0)).alias("unnamed"), "doc_id")).alias("first")).select("first.doc_id")
+    return _without_keys(keyed.join(firsts, "doc_id", "left_semi"), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words and more that an earlier document has too."""
     keep_batches_small(spark)
-    return without_repeated_passages(docs)
+    return _without_keys(without_repeated_passages(_with_keys(docs)), docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents of which benchmark passages are a considerable part."""
-    found = benchmark_overlap(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _with_keys(docs)
+    found = benchmark_overlap(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where("contaminated").select("doc_id")
+    return _without_keys(keyed.join(found, "doc_id", "left_anti"), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
