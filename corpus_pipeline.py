@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stay_analytics.llm.decontamination import benchmark_overlap
+from stay_analytics.llm.decontamination import without_benchmark_passages
 from stay_analytics.llm.near_duplicates import group_near_duplicates
 from stay_analytics.llm.packing import RANKS_FILE, pack_documents
 from stay_analytics.llm.quality import keep_sound
@@ -57,10 +57,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents of which benchmark passages are a considerable part."""
-    keyed = _with_keys(docs)
-    found = benchmark_overlap(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where("contaminated").select("doc_id")
-    return _without_keys(keyed.join(found, "doc_id", "left_anti"), docs.columns)
+    """Leave out documents of which benchmark passages are a considerable part, and cut passages out of others."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _without_keys(without_benchmark_passages(_with_keys(docs), benchmark), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

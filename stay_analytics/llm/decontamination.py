@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stay_analytics.llm.words import NOT_ALPHANUMERIC, blocks, split_words, text_frame
+from stay_analytics.llm.words import NOT_ALPHANUMERIC, blocks, bytes_of, split_words, text_frame
 
 WINDOW = 13
 # A document is contaminated if at least one word in so many is part of a passage.
@@ -228,6 +228,38 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     return judged.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * coverage >= F.col("n_words")))
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the words in the spans, and what stands between them, out of each text."""
+    for batch in blocks(batches):
+        words, data = split_words(batch.column("text"), NOT_ALPHANUMERIC, lower=True), bytes_of(batch.column("text"))
+        content, bounds = data[0].tobytes(), data[1].tolist()
+        texts = []
+        for row, spans in enumerate(batch.column("spans").to_pylist()):
+            parts, at, first = [], bounds[row], words.first[row]
+            for span in spans:
+                parts.append(content[at : words.starts[first + span["start"]]])
+                at = words.ends[first + span["stop"] - 1]
+            texts.append(b"".join([*parts, content[at : bounds[row + 1]]]))
+        place = batch.schema.get_field_index("text")
+        yield batch.set_column(place, "text", pa.array(texts, pa.binary()).cast(pa.string())).drop_columns(["spans"])
+
+
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents in their own columns, without contaminated ones and without benchmark passages.
+
+    Texts without passages stay as they are. ``n_chars`` follows the text if
+    there is such a column. Ids must not be null, and rows that share one must
+    be copies.
+    """
+    found = benchmark_overlap(docs, benchmark).where("n_hit > 0").select("doc_id", "contaminated", "spans").dropDuplicates(["doc_id"]).checkpoint()
+    clean = docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    touched = docs.join(found.where("NOT contaminated").select("doc_id", "spans"), "doc_id").select(*docs.columns, "spans")
+    cut = touched.mapInArrow(_cut, docs.schema)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.unionByName(cut)
+
+
 def benchmark_overlap_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark overlap of every document in a folder of tables."""
     return benchmark_overlap(spark.read.parquet(f"{base_dir}/documents.parquet"), spark.read.parquet(f"{base_dir}/benchmark.parquet"))

@@ -32,3 +32,13 @@ def test_documents_without_an_id_go_by_their_text(spark, tmp_path):
     assert sorted(found) in (sorted(map(text, (one + passage, two, three))), sorted(map(text, (one, two + passage, three))))
     rows = [(None, text(one + item)), (None, text(two))]
     assert _run(corpus_pipeline.remove_contaminated, spark, rows, str(tmp_path)) == size(rows[1:])
+
+
+def test_benchmark_passages_are_cut_out(spark, tmp_path):
+    rng = random.Random(6)
+    long, other, item, second = (" ".join(_make(rng, n)) for n in (900, 300, 20, 15))
+    spark.createDataFrame([(1, item), (2, second)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, f"É! {long}\n({item.upper()}), {long} {second}"), (2, f"{item} {other[:700]}"), (3, f"  {other}\n\n"), (None, f"{second}. {long}"), (4, "")]
+    kept = [(1, f"É! {long}\n(), {long} "), (3, rows[2][1]), (None, f". {long}"), (4, "")]
+    found = _run(corpus_pipeline.remove_contaminated, spark, rows, str(tmp_path))
+    assert found == sorted(((i, t, len(t)) for i, t in kept), key=str)
