@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,10 @@ PERCENT = 85
 # Counters that tell how common a shingle is; several shingles share one. They
 # only set the order: more of them keep the prefixes of a larger corpus rare.
 COUNTERS = 1 << 20
+COUNTERS_A_ROW = 1 << 12
+# Bits that tell which values are worth looking up, 8 MB at most. Several values
+# share a bit, so a join decides; with too many values more rows reach the join.
+MARKS = 1 << 26
 # No document has this id, so it stands for a missing one.
 NO_ID = 2**63 - 1
 
@@ -56,8 +61,44 @@ def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in blocks(batches):
         shingles, _ = shingle_sets(batch.column("text"))
         counts += np.bincount((shingles % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-    used = np.flatnonzero(counts)
-    yield pa.record_batch([pa.array(used), pa.array(counts[used])], ["counter", "count"])
+    yield _counter_rows(dict(enumerate(counts.reshape(-1, COUNTERS_A_ROW))))
+
+
+def _add_counters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
+    yield _counter_rows(sums)
+
+
+def _counter_rows(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(sums, pa.int64()), pa.array([c.tobytes() for c in sums.values()], pa.binary())], ["part", "counts"])
+
+
+def shingle_counters(texts: DataFrame) -> np.ndarray:
+    """How many texts have the shingles of each counter. Each task adds up its own texts first."""
+    schema = "part long, counts binary"
+    found = texts.mapInArrow(_count_shingles, schema).repartition("part").mapInArrow(_add_counters, schema).toArrow()
+    common = np.zeros((COUNTERS // COUNTERS_A_ROW, COUNTERS_A_ROW), np.int64)
+    for part, counts in zip(*(c.to_pylist() for c in found.columns)):
+        common[part] = np.frombuffer(counts, np.int64)
+    return common.ravel()
+
+
+def _marks(values: DataFrame) -> np.ndarray:
+    """A set bit for each value of the only column, modulo their number."""
+    slot = F.pmod(F.col(values.columns[0]), F.lit(MARKS)) + 1
+    found = values.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).toArrow()
+    marks = np.zeros(MARKS // 8, np.uint8)
+    for part, bits in zip(*(c.to_pylist() for c in found.columns)):
+        marks[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return marks
+
+
+def _marked(marks: np.ndarray, values: np.ndarray) -> np.ndarray:
+    slot = values % MARKS
+    return (marks[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def _prefixes(common, percent: int):
@@ -99,15 +140,30 @@ def _possible(percent: int, one: tuple[str, str], two: tuple[str, str]) -> Colum
     return (F.col(size_a) - F.col(place_a) >= least) & (F.col(size_b) - F.col(place_b) >= least)
 
 
+def _meeting(marks):
+    def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = batch.column("prefix").flatten().to_numpy()
+            length = pc.list_value_length(batch.column("prefix")).to_numpy()
+            place = np.arange(len(shingles)) - np.repeat(np.cumsum(length) - length, length)
+            kept = np.flatnonzero(_marked(marks.value, shingles))
+            rows = batch.select(["entry", "size"]).take(pa.array(np.repeat(np.arange(len(length)), length)[kept]))
+            yield pa.record_batch([*rows.columns, pa.array(place[kept]), pa.array(shingles[kept])], ["entry", "size", "place", "shingle"])
+
+    return meeting
+
+
 def shared_prefixes(entries: DataFrame) -> DataFrame:
     """A row for each entry and shingle of its prefix that another entry has in its own, with the most central of them as ``head``.
 
     A shingle stands early in a set that has few rare ones of its own, so the
     set where it stands first is closest to what the others have in common.
     """
-    rows = entries.select("entry", "size", F.posexplode("prefix").alias("place", "shingle"))
-    meeting = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min(F.struct("place", "entry", "size")).alias("head")).where("n > 1")
-    return rows.join(meeting.select("shingle", "head"), "shingle")
+    several = entries.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
+    marks = entries.sparkSession.sparkContext.broadcast(_marks(several))
+    rows = entries.select("entry", "size", "prefix").mapInArrow(_meeting(marks), "entry long, size long, place long, shingle long")
+    heads = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min(F.struct("place", "entry", "size")).alias("head")).where("n > 1")
+    return rows.join(heads.select("shingle", "head"), "shingle")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -153,21 +209,18 @@ def join_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), text.alias("text")).withColumn("node", F.xxhash64("text"))
-    counts = texts.mapInArrow(_count_shingles, "counter long, count long").groupBy("counter").agg(F.sum("count").alias("count")).toArrow()
-    common = np.zeros(COUNTERS, np.int64)
-    common[counts["counter"].to_numpy()] = counts["count"].to_numpy()
-    ranks = docs.sparkSession.sparkContext.broadcast(common)
+    ranks = docs.sparkSession.sparkContext.broadcast(shingle_counters(texts))
     sets = texts.mapInArrow(_prefixes(ranks, percent), "doc_id long, node long, size long, prefix array<long>")
     sets = sets.withColumn("alike", F.xxhash64("prefix", "size")).checkpoint()
 
-    entries = sets.where("size > 0").groupBy("alike").agg(F.min(F.struct("node", "size", "prefix")).alias("first")).select("alike", F.col("first.node").alias("entry"), "first.size", "first.prefix")
+    entries = sets.where("size > 0").groupBy("alike").agg(F.min(F.struct("node", "size", "prefix")).alias("first")).select("alike", F.col("first.node").alias("entry"), "first.size", "first.prefix").checkpoint()
     nodes = sets.where("size > 0").groupBy("node", "alike").agg(F.min("doc_id").alias("doc_id"))
     members = nodes.join(entries.select("alike", "entry"), "alike").select("node", "entry", "doc_id").checkpoint()
     rows = shared_prefixes(entries).checkpoint()
 
     own = members.where("node != entry").select(F.col("node").alias("a"), F.col("entry").alias("b"))
     central = rows.where((F.col("entry") != F.col("head.entry")) & _possible(percent, ("size", "place"), ("head.size", "head.place")))
-    pairs = central.select(F.least("entry", "head.entry").alias("a"), F.greatest("entry", "head.entry").alias("b")).distinct().unionAll(own).checkpoint()
+    pairs = central.select(F.least("entry", "head.entry").alias("a"), F.greatest("entry", "head.entry").alias("b")).unionAll(own.select(F.least("a", "b"), F.greatest("a", "b"))).distinct().checkpoint()
     links = similar_pairs(pairs, _texts_of(texts, members, pairs), percent).checkpoint()
 
     families = members.join(connected(links).toDF("node", "family"), "node", "left").select("node", "entry", "doc_id", F.coalesce("family", "node").alias("family")).checkpoint()
@@ -175,7 +228,8 @@ def join_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     spread = families.join(sizes, "family").groupBy("entry").agg(F.min("family").alias("low"), F.max("family").alias("high"), F.max("members").alias("members"))
     open_pairs = remaining_entries(rows, spread, percent)
     one, two = (families.select(F.col("entry").alias(e), F.col("node").alias(n), F.col("family").alias(f"family_{n}")) for e, n in (("one", "a"), ("two", "b")))
-    more = open_pairs.join(one, "one").join(two, "two").where("family_a != family_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    more = open_pairs.join(one, "one").join(two, "two").where("family_a != family_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    more = more.join(pairs, ["a", "b"], "left_anti").checkpoint()
     found = similar_pairs(more, _texts_of(texts, members, more), percent)
 
     nodes = connected(links.unionAll(found)).toDF("node", "group")
@@ -187,11 +241,21 @@ def join_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
 
 
+def _with_marked_nodes(marks):
+    def with_marked_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_marked(marks.value, batch.column("node").to_numpy())))
+
+    return with_marked_nodes
+
+
 def _texts_of(texts: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One text for each node of the pairs."""
+    """One text for each node of the pairs; most others are left out before the shuffle."""
     wanted = pairs.select("a").unionAll(pairs.select("b")).toDF("node").distinct()
+    marks = texts.sparkSession.sparkContext.broadcast(_marks(wanted))
     firsts = members.join(wanted, "node", "left_semi").select("node", "doc_id")
-    return texts.join(firsts, ["node", "doc_id"], "left_semi").dropDuplicates(["node"]).select("node", "text").checkpoint()
+    near = texts.mapInArrow(_with_marked_nodes(marks), texts.schema)
+    return near.join(firsts, ["node", "doc_id"], "left_semi").dropDuplicates(["node"]).select("node", "text").checkpoint()
 
 
 def similar_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
