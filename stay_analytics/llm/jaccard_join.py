@@ -254,8 +254,8 @@ def _texts_of(texts: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFra
     wanted = pairs.select("a").unionAll(pairs.select("b")).toDF("node").distinct()
     marks = texts.sparkSession.sparkContext.broadcast(_marks(wanted))
     firsts = members.join(wanted, "node", "left_semi").select("node", "doc_id")
-    near = texts.mapInArrow(_with_marked_nodes(marks), texts.schema)
-    return near.join(firsts, ["node", "doc_id"], "left_semi").dropDuplicates(["node"]).select("node", "text").checkpoint()
+    near = texts.mapInArrow(_with_marked_nodes(marks), texts.schema).dropDuplicates(["node", "doc_id"])
+    return near.join(firsts, ["node", "doc_id"], "left_semi").select("node", "text").checkpoint()
 
 
 def similar_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
