@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stay_analytics.operators import (
     approximate,
+    comparables,
+    demand,
+    guests,
     history,
     hosts,
     listings as listing_ops,
@@ -24,6 +27,7 @@ from stay_analytics.operators import (
     reviews as review_ops,
     sentiment,
     snapshots,
+    supply,
 )
 from stay_analytics.plans import sql_forms, stored
 from stay_analytics.sources import csv_exports
@@ -438,3 +442,43 @@ def neighbourhood_market_report(spark: SparkSession, base_dir: str) -> DataFrame
 def neighbourhood_review_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten words per neighbourhood that its guests use far more often than others."""
     return market.neighbourhood_review_terms(read_reviews(spark, base_dir), read_listings(spark, base_dir))
+
+
+def comparable_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest priced listings of the same room type and size for every listing."""
+    return comparables.comparable_listings(read_listings(spark, base_dir))
+
+
+def best_value_frontier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings that no other of their neighbourhood beats in price, rating and room for guests."""
+    return comparables.best_value_frontier(read_listings(spark, base_dir))
+
+
+def supply_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings on offer per neighbourhood and day."""
+    return supply.supply_timeline(read_listings(spark, base_dir))
+
+
+def market_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current listings, hosts and median prices with every subtotal."""
+    return supply.market_cube(read_listings(spark, base_dir))
+
+
+def also_chosen_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every listing, the ten others that most of its guests reviewed too."""
+    return guests.also_chosen_listings(read_reviews(spark, base_dir), read_listings(spark, base_dir))
+
+
+def guest_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Guests by the year of their first review, and how many review in each later year."""
+    return guests.guest_retention(read_reviews(spark, base_dir))
+
+
+def review_surges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days by which a listing got far more reviews within four weeks than usual."""
+    return demand.review_surges(read_reviews(spark, base_dir))
+
+
+def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected reviews per neighbourhood and month for a year."""
+    return demand.demand_forecast(read_reviews(spark, base_dir), read_listings(spark, base_dir))
