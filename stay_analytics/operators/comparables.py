@@ -74,8 +74,10 @@ def comparable_listings(listings: DataFrame, k: int = 10) -> DataFrame:
         F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"),
     ).select("level", *kind, *at_level, "comparable_id", "comparable_price", "lat_b", "lon_b")
     distance = great_circle_m(F.col("latitude"), F.col("longitude"), F.col("lat_b"), F.col("lon_b"))
+    # Each row meets hundreds, so as many tasks as usual join them, not as few as would hold the rows.
+    tasks = int(listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     near = (
-        search.select("id", *kind, "level", *cubes, "latitude", "longitude")
+        search.select("id", *kind, "level", *cubes, "latitude", "longitude").repartition(tasks, *kind, "level", *cubes)
         .join(offered, [*kind, "level", *cubes])
         .where(F.col("id") != F.col("comparable_id"))
         .select("id", "comparable_id", distance.alias("distance_m"), "comparable_price")
