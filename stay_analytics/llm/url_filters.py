@@ -45,8 +45,8 @@ def url_path(url: Column) -> Column:
 
 
 def host_key(host: Column) -> Column:
-    """The host's labels from the last to the first, each closed by a comma."""
-    return F.when(host == "", F.lit("")).otherwise(F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(",")))
+    """The host's labels from the last to the first, each closed by a slash, which no host can hold."""
+    return F.when(host == "", F.lit("")).otherwise(F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "/"), F.lit("/")))
 
 
 def _sweep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

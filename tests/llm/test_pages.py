@@ -30,6 +30,8 @@ def test_url_rules(spark):
         (3, "http://badexample.org/es/", "badexample.org", "/es/", "org/", "allow"),
         (4, "https://x.com/de/#a", "x.com", "/de/", "com/de/", "block"),
         (5, "https://x.com", "x.com", "", None, "allow"),
+        (8, "http://com,x/de/", "com,x", "/de/", None, "allow"),
+        (9, "http://example,x.org/es/a", "example,x.org", "/es/a", "org/", "allow"),
         (6, None, "", "", None, "allow"),
         (7, "example.org/es/", "", "", None, "allow"),
         (7, "example.org/es/", "", "", None, "allow"),
