@@ -112,19 +112,24 @@ def test_benchmark_overlap(spark, docs):
     assert {k: (r.n_words, r.n_hit, r["items"], r.contaminated) for k, r in _by_id(result).items()} == expected
 
 
-def test_search_finds_what_scoring_every_document_finds(spark, docs, tmp_path):
-    folder = str(tmp_path / "index")
-    search.build_index(docs, folder)
+def test_search_finds_what_scoring_every_document_finds(spark, tmp_path):
+    """As registered, over enough documents for many blocks, of which some are skipped."""
+    folder, rng = str(tmp_path / "index"), random.Random(6)
+    words = ["".join(rng.choices("abcdefghij", k=4)) for _ in range(900)]
+    weights = [1 / (i + 1) for i in range(900)]
+    texts = _texts() + [" ".join(rng.choices(words, weights, k=rng.randint(1, 60))) for _ in range(1500)]
+    docs = spark.createDataFrame([(None if i == 7 else i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    search.build_index(docs.repartition(2), folder)
     found = defaultdict(list)
-    for r in search.search(docs.where("doc_id % 10 = 0"), spark.read.parquet(folder), k=5, terms=1000).orderBy("query_id", "rank").collect():
+    for r in search.search(docs.where("doc_id % 20 = 0"), spark.read.parquet(folder), k=5).orderBy("query_id", "rank").collect():
         found[r.query_id].append((r.doc_id, round(r.score, 6)))
-    counts = [Counter(PLAIN.findall((t or "").translate(LOWER))) for t in _texts()]
+    counts = [Counter(PLAIN.findall((t or "").translate(LOWER))) for t in texts]
     have = Counter(w for c in counts for w in c)
     mean = sum(map(Counter.total, counts)) / len(counts)
-    rarity = {w: math.log(1 + (len(counts) - n + 0.5) / (n + 0.5)) for w, n in have.items() if n > 1}
-    for query in range(0, len(counts), 10):
-        score = {i: sum(rarity[w] * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * c.total() / mean)) for w in counts[query] if w in rarity and w in c) for i, c in enumerate(counts)}
-        best = sorted(((i, round(s, 6)) for i, s in score.items() if s > 0), key=lambda x: (-x[1], x[0]))[:5]
+    rarity = {w: math.log(1 + (len(counts) - n + 0.5) / (n + 0.5)) for w, n in have.items()}
+    for query in range(0, len(counts), 20):
+        score = {i: sum(rarity[w] * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * c.total() / mean)) for w in counts[query] if w in c) for i, c in enumerate(counts)}
+        best = sorted(((None if i == 7 else i, round(s, 6)) for i, s in score.items() if s > 0), key=lambda x: (-x[1], -1 if x[0] is None else x[0]))[:5]
         assert found[query] == best
 
 
@@ -209,7 +214,7 @@ def test_empty_tables(spark, tmp_path):
         repeated_passages.without_repeated_passages(docs),
         near_duplicates.group_near_duplicates(docs),
         decontamination.benchmark_overlap(docs, spark.createDataFrame([], "item_id long, text string")),
-        search.search(docs, spark.read.schema("documents long, words long, docs binary, lengths binary, terms binary, offsets binary, postings binary, counts binary").parquet(str(tmp_path / "none"))),
+        search.search(docs, spark.read.schema(search.SEGMENT).parquet(str(tmp_path / "none"))),
         packing.pack_documents(docs, ranks),
         language_id.identify_languages(docs, os.path.join(folder, language_id.PIECES_FILE)),
         language_model.score_texts(docs, ranks),
