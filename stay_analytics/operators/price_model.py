@@ -7,11 +7,14 @@ encoding, imputation and tree building run as distributed Spark jobs; the
 driver only holds the fitted trees.
 
 Training uses the latest snapshot of each listing that has a positive
-numeric price; every current listing is scored, priced or not.
+numeric price; every current listing is scored, priced or not. Attributes that
+the listings lack, or that no priced listing has, are left out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -39,7 +42,8 @@ def price_features(listings: DataFrame) -> DataFrame:
     shuffled for nothing.
     """
     needed = ["id", "last_scraped", "price", *CATEGORICAL, *NUMERIC]
-    current = latest_by_key(listings.select(*needed), "id", "last_scraped")
+    present = [F.col(c) if c in listings.columns else F.lit(None).cast("string").alias(c) for c in needed]
+    current = latest_by_key(listings.select(*present), "id", "last_scraped")
     cols = [F.col("id")]
     cols += [F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in CATEGORICAL]
     cols += [F.col(c).cast("double").alias(c) for c in NUMERIC]
@@ -49,7 +53,7 @@ def price_features(listings: DataFrame) -> DataFrame:
 
 
 def price_pipeline(
-    seed: int = 7, max_iter: int = 30, max_depth: int = 3, min_leaf: int = 100, step: float = 0.1
+    seed: int = 7, max_iter: int = 30, max_depth: int = 3, min_leaf: int = 100, step: float = 0.1, numeric: Sequence[str] = NUMERIC
 ) -> Pipeline:
     """Unfitted pipeline: index and encode categories, impute numbers, boost trees.
 
@@ -67,10 +71,10 @@ def price_pipeline(
         handleInvalid="keep",
     )
     imputer = Imputer(
-        inputCols=list(NUMERIC), outputCols=[f"{c}_imp" for c in NUMERIC], strategy="median"
+        inputCols=list(numeric), outputCols=[f"{c}_imp" for c in numeric], strategy="median"
     )
     assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in CATEGORICAL] + [f"{c}_imp" for c in NUMERIC],
+        inputCols=[f"{c}_vec" for c in CATEGORICAL] + [f"{c}_imp" for c in numeric],
         outputCol="features",
     )
     booster = GBTRegressor(
@@ -78,7 +82,7 @@ def price_pipeline(
         maxIter=max_iter, maxDepth=max_depth, seed=seed, subsamplingRate=0.8,
         stepSize=step, minInstancesPerNode=min_leaf,
     )
-    return Pipeline(stages=[indexer, encoder, imputer, assembler, booster])
+    return Pipeline(stages=[indexer, encoder, *([imputer] if numeric else []), assembler, booster])
 
 
 def training_rows(features: DataFrame) -> DataFrame:
@@ -107,13 +111,18 @@ def listing_price_model(listings: DataFrame, seed: int = 7) -> DataFrame:
     """Fair price for every current listing, from a model fitted on priced listings.
 
     Every fitting stage and the scoring read the features, so they are
-    written once to the session's checkpoint folder.
+    written once to the session's checkpoint folder. Without a priced listing
+    there is no model, and fair prices are NULL.
     """
     spark = listings.sparkSession
     ensure_checkpoint_dir(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
     features = price_features(listings).checkpoint()
-    model = price_pipeline(seed=seed).fit(training_rows(features))
-    return score_listings(model, features)
+    known = training_rows(features).agg(F.count("id").alias("id"), *[F.count(c).alias(c) for c in NUMERIC]).first()
+    if not known["id"]:
+        nothing = F.lit(None).cast("double")
+        return features.select("id", "price_num", nothing.alias("fair_price"), nothing.alias("price_to_fair_ratio"))
+    numeric = [c for c in NUMERIC if known[c]]
+    return score_listings(price_pipeline(seed=seed, numeric=numeric).fit(training_rows(features)), features)
 
 
 def evaluate_price_model(listings: DataFrame, test_fraction: float = 0.2, seed: int = 7) -> DataFrame:

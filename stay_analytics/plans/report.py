@@ -22,6 +22,7 @@ from stay_analytics.operators import (
     hosts,
     listings as listing_ops,
     neighbourhoods,
+    price_model,
     pricing,
     reviews as review_ops,
     sentiment,
@@ -101,6 +102,7 @@ LISTING_ESTIMATES: dict[str, ListingJob] = {
     "approx_host_count": approximate.approx_host_count,
     "approx_price_quantiles": approximate.approx_price_quantiles,
     "approx_neighbourhood_median_price": approximate.approx_neighbourhood_median_price,
+    "listing_price_model": price_model.listing_price_model,
 }
 
 REVIEW_ESTIMATES: dict[str, ReviewJob] = {

@@ -195,7 +195,11 @@ def load_rejects(exports: DataFrame, schema: Sequence[tuple[str, str]]) -> DataF
     column_name), or ``bad_value`` for a non-empty field that does not
     convert to its column's type. Missing fields are not bad values.
     """
-    records = export_records(exports)
+    return record_problems(export_records(exports), schema)
+
+
+def record_problems(records: DataFrame, schema: Sequence[tuple[str, str]]) -> DataFrame:
+    """Problems of records from :func:`export_records`, as :func:`load_rejects` gives them."""
     expected = F.size("header")
     shape = F.when(F.col("field_count") < expected, F.lit("missing_fields")).when(
         F.col("field_count") > expected, F.lit("extra_fields")

@@ -10,6 +10,7 @@ run loads its files again. Run one load of a folder at a time.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +42,8 @@ def _file_name() -> Column:
 
 def new_files(spark: SparkSession, folder: str, table_dir: str) -> list[str]:
     """Files of the folder that no finished run has loaded, as the scan names them. Reads no file contents."""
-    files = spark.read.format("binaryFile").load(folder)
-    names = files.select(F.col("_metadata.file_name").alias("scan_name"), _file_name().alias("file_name"))
+    found = [path.rpartition("/")[2] for path in spark.read.format("binaryFile").load(folder).inputFiles()]
+    names = spark.createDataFrame([(name, unquote(name)) for name in found], "scan_name string, file_name string")
     if path_exists(spark, f"{table_dir}/files"):
         names = names.join(spark.read.parquet(f"{table_dir}/files"), "file_name", "left_anti")
     return [row.scan_name for row in names.collect()]
@@ -52,8 +53,9 @@ def load_csv_folder(spark: SparkSession, folder: str, table_dir: str) -> DataFra
     """Load the folder's new files; return file_kind, file_name, record_count and reject_count of all.
 
     ``record_count`` counts the data records, faulty ones included;
-    ``reject_count`` the problems found in them. Files without a byte are
-    passed over. The typed rows are in :func:`read_loaded`.
+    ``reject_count`` the problems found in them. Files without a byte count as
+    listings. The typed rows are in :func:`read_loaded`. Parsed records are kept in
+    the session's checkpoint folder, so that no file is parsed twice.
     """
     table_dir = table_dir.rstrip("/")
     fresh = new_files(spark, folder, table_dir)
@@ -75,16 +77,18 @@ def _load_files(spark: SparkSession, folder: str, names: list[str], table_dir: s
     )
     counts = []
     for kind, schema in KINDS.items():
-        bodies = files.where(F.col("file_kind") == kind)
+        parsed = csv_exports.export_records(files.where(F.col("file_kind") == kind)).checkpoint()
         records, rejects = f"{table_dir}/{kind}/run={run}", f"{table_dir}/{REJECTS}/run={run}/file_kind={kind}"
-        csv_exports.typed_records(csv_exports.export_records(bodies), schema, keep=("file_name",)).write.parquet(records)
-        csv_exports.load_rejects(bodies, schema).write.parquet(rejects)
+        csv_exports.typed_records(parsed, schema, keep=("file_name",)).write.parquet(records)
+        csv_exports.record_problems(parsed, schema).write.parquet(rejects)
         for path, name in ((records, "record_count"), (rejects, "reject_count")):
             counts.append(spark.read.parquet(path).groupBy("file_name").agg(F.count(F.lit(1)).alias(name)))
     loaded = counts[0].unionByName(counts[2])
     rejected = counts[1].unionByName(counts[3])
     (
-        files.select("file_kind", "file_name")
+        spark.createDataFrame([(unquote(name),) for name in names], "file_name string")
+        .join(files.select("file_kind", "file_name"), "file_name", "left")
+        .fillna("listings", ["file_kind"])
         .join(loaded, "file_name", "left")
         .join(rejected, "file_name", "left")
         .fillna(0, ["record_count", "reject_count"])

@@ -158,3 +158,17 @@ def test_quotes_blank_lines_and_leading_empty_fields(spark, end):
     rows = ce.load_reviews(exports).collect()
     assert [tuple(None if v is None else str(v) for v in r) for r in rows] == expected
     assert ce.review_load_rejects(exports).count() == 0
+
+
+def test_csv_files_with_other_column_orders(spark, tmp_path):
+    """Each file binds by its own header, and text stays text. The files are made up for the test."""
+    from stay_analytics.sources import csv_files
+
+    (tmp_path / "a 1.csv").write_text('id,listing_id,reviewer_name,stars\n1,10,007,5\n2,20,"two\nlines",4\n')
+    (tmp_path / "b+c%.csv").write_text("listing_id,id,reviewer_name\r\n30,3,Ann\r\n")
+    (tmp_path / "empty.csv").write_text("")
+    for infer, star in ((False, str), (True, int)):
+        rows = csv_files.read_reviews_csv(spark, str(tmp_path), infer_schema=infer).collect()
+        assert sorted((r.id, r.listing_id, r.reviewer_name, r.stars) for r in rows) == [
+            (1, 10, "007", star(5)), (2, 20, "two\nlines", star(4)), (3, 30, "Ann", None),
+        ]

@@ -14,11 +14,13 @@ FILES = {
     '1,7,2025-01-02,5,Ann,"two\r\nlines"\r\n\r\n2,7,2025-13-02,x,Ben,fine\r\n3,7\r\n',
     "stays.csv": "id,listing_url,name,price\n7,u,Loft,$10\n8,u,Flat,$20,extra\n",
     "only_header.csv": "listing_id,id,date,reviewer_id,reviewer_name,comments\n",
+    "nothing.csv": "",
 }
 COUNTS = {
     ("reviews", "reviews a+b%.csv", 3, 3),
     ("listings", "stays.csv", 2, 1),
     ("reviews", "only_header.csv", 0, 0),
+    ("listings", "nothing.csv", 0, 0),
 }
 
 
@@ -62,7 +64,7 @@ def test_a_run_that_broke_off_counts_for_nothing(spark, folders, monkeypatch):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
-        patch.setattr(csv_folders.csv_exports, "load_rejects", fail)
+        patch.setattr(csv_folders.csv_exports, "record_problems", fail)
         with pytest.raises(RuntimeError):
             csv_folders.load_csv_folder(spark, str(source), tables)
     assert counts(csv_folders.load_csv_folder(spark, str(source), tables)) == COUNTS

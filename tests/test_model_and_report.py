@@ -66,6 +66,8 @@ def test_report_refresh_writes_every_result(spark, sf001_dir, scratch_dir):
     assert counts["listing_count"] == 1
     assert spark.read.parquet(f"{out}/results/listing_count").first()[0] == counts["load_listings"]
     assert spark.read.parquet(f"{out}/results/approx_host_count").count() == 1
+    fair = spark.read.parquet(f"{out}/results/listing_price_model")
+    assert fair.count() == fair.where("fair_price > 0").count() > 0
 
 
 def test_report_takes_exports_of_different_days(spark, scratch_dir):
