@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stay_analytics.llm.words import NOT_ALPHANUMERIC, blocks, bytes_of, split_words, text_frame
+from stay_analytics.llm.words import NOT_ALPHANUMERIC, blocks, bytes_of, set_aside, split_words, text_frame
 
 WINDOW = 13
 # A document is contaminated if at least one word in so many is part of a passage.
@@ -149,12 +149,12 @@ def _matcher(shared):
                     covered[a + end] -= 1
                     found.setdefault(int(np.searchsorted(words.first, a, side="right")) - 1, set()).update(items)
             hit = np.cumsum(covered)[:n] > 0
-            yield _results(batch.column("doc_id").to_pylist(), words.first, hit, found)
+            yield _results(batch.column("place"), batch.column("doc_id").to_pylist(), words.first, hit, found)
 
     return match
 
 
-def _results(ids: list, first: np.ndarray, hit: np.ndarray, found: dict[int, set[str]]) -> pa.RecordBatch:
+def _results(place: pa.Array, ids: list, first: np.ndarray, hit: np.ndarray, found: dict[int, set[str]]) -> pa.RecordBatch:
     rows = []
     for row, doc_id in enumerate(ids):
         own, spans = hit[first[row] : first[row + 1]], []
@@ -166,8 +166,8 @@ def _results(ids: list, first: np.ndarray, hit: np.ndarray, found: dict[int, set
     kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
     columns = list(zip(*rows))
     return pa.record_batch(
-        [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], kind), pa.array(columns[3], pa.list_(pa.string()))],
-        ["doc_id", "n_words", "spans", "items"],
+        [place, pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], kind), pa.array(columns[3], pa.list_(pa.string()))],
+        ["place", "doc_id", "n_words", "spans", "items"],
     )
 
 
@@ -199,25 +199,28 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     windows. A document is contaminated if at least one of its words in
     ``coverage`` is covered.
 
-    Null text has no words. Documents must have distinct ids if the benchmark
-    exceeds one automaton; repeated rows each get a result otherwise. Items
+    Null text has no words. Repeated rows and rows without an id each get a
+    result. If the benchmark exceeds one automaton, the texts are stored once with
+    a number for each row, which joins the results of all automata. Items
     that repeat under several ids are all reported, null ids as ``None``.
     Empty tables give no rows, or no hits.
     """
     spark = docs.sparkSession
-    texts = text_frame(docs)
+    texts = text_frame(docs).withColumn("place", F.monotonically_increasing_id())
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.coalesce("text", F.lit("")).alias("text"))
     size = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     shards = 1 + size // SHARD_BYTES
     found = []
+    if shards > 1:
+        texts = texts.checkpoint()
     for shard in range(shards):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(shards)) == shard)
         shared = spark.sparkContext.broadcast(build_automaton([tuple(r) for r in part.collect()], window))
-        kind = "doc_id long, n_words long, spans array<struct<start:long,stop:long>>, items array<string>"
+        kind = "place long, doc_id long, n_words long, spans array<struct<start:long,stop:long>>, items array<string>"
         found.append(texts.mapInArrow(_matcher(shared), kind))
     hits = found[0]
     if shards > 1:
-        hits = reduce(DataFrame.unionAll, found).groupBy("doc_id", "n_words").agg(
+        hits = reduce(DataFrame.unionAll, found).groupBy("place", "doc_id", "n_words").agg(
             F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items")
         )
     judged = hits.mapInArrow(
@@ -247,17 +250,18 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in their own columns, without contaminated ones and without benchmark passages.
 
-    Texts without passages stay as they are. ``n_chars`` follows the text if
+    Texts without passages stay as they are, and so do all other columns. ``n_chars`` follows the text if
     there is such a column. Ids must not be null, and rows that share one must
     be copies.
     """
     found = benchmark_overlap(docs, benchmark).where("n_hit > 0").select("doc_id", "contaminated", "spans").dropDuplicates(["doc_id"]).checkpoint()
-    clean = docs.join(found, "doc_id", "left_anti").select(*docs.columns)
-    touched = docs.join(found.where("NOT contaminated").select("doc_id", "spans"), "doc_id").select(*docs.columns, "spans")
-    cut = touched.mapInArrow(_cut, docs.schema)
+    rows, unpack = set_aside(docs, "doc_id", "text", "n_chars")
+    clean = rows.join(found, "doc_id", "left_anti").select(*rows.columns)
+    touched = rows.join(found.where("NOT contaminated").select("doc_id", "spans"), "doc_id").select(*rows.columns, "spans")
+    cut = touched.mapInArrow(_cut, rows.schema)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.unionByName(cut)
+    return unpack(clean.unionByName(cut))
 
 
 def benchmark_overlap_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stay_analytics.llm.words import Words, blocks, mix, split_words
+from stay_analytics.llm.words import Words, blocks, in_sample, mix, split_words
 
 PIECES_FILE = "piece_bpe_32k.model"
 # Longer pieces aren't used; longer words are scored in parts of so many bytes.
@@ -145,17 +146,18 @@ def _letters(text: Column) -> Column:
 def fit(docs: DataFrame, pieces_path: str, documents: int = TRAINING_DOCUMENTS) -> Model | None:
     """Fit piece probabilities to about ``documents`` texts of each language.
 
-    Takes ``text`` and ``lang``; rows without language or letters are left out.
-    None if nothing is left. Expectation maximisation starts from equal
+    Takes ``text`` and ``lang``; rows without language or letters are left out,
+    and equal texts of a language count once. None if nothing is left. Expectation maximisation starts from equal
     probabilities.
     """
     labelled = docs.where(F.col("lang").isNotNull() & _letters(F.col("text"))).select("text", F.col("lang").cast("string"))
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    found = labelled.groupBy("lang").agg(F.count("*").alias("count"), F.approx_count_distinct(F.xxhash64("text")).alias("different")).collect()
+    counts = {r["lang"]: r["count"] for r in found}
     if not counts:
         return None
     languages, pieces = sorted(counts), load_pieces(pieces_path)
-    share = F.coalesce(*[F.when(F.col("lang") == k, F.lit(int(min(1.0, documents / n) * 1e6))) for k, n in counts.items()])
-    rows = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).collect()
+    chosen = [(F.col("lang") == r["lang"]) & in_sample(min(1.0, documents / max(r["different"], 1)), "text") for r in found]
+    rows = labelled.where(reduce(lambda one, other: one | other, chosen)).distinct().collect()
     words = split_words(pa.array([r.text for r in rows], pa.string()), lower=True)
     lattice, row, text = cut_words(words, pieces)
     known = np.array([languages.index(r.lang) for r in rows])
@@ -192,7 +194,8 @@ def identify_languages(docs: DataFrame, pieces_path: str, documents: int = TRAIN
     Documents whose ``crc32(doc_id)`` leaves 2 when divided by 4 are held out:
     nothing is learned from them. Predictions use the text alone. Null texts
     and texts without letters are ``und`` with score 0, and so is every text
-    if no labelled text is left to learn from. Repeated rows each get a row;
+    if no labelled text is left to learn from. Of equally probable languages the
+    first by name is taken. Repeated rows each get a row;
     an empty table gives none.
     """
     rows = docs.select(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from stay_analytics.llm.words import Words, blocks, mix, span_hashes, split_words
+from stay_analytics.llm.words import Words, blocks, in_sample, mix, set_aside, span_hashes, split_words
 
 # Labelled documents that the classifier is fitted on, chosen by hash.
 TRAINING_DOCUMENTS = 5_000
@@ -100,14 +100,14 @@ def _scorer(shared, text_column: str):
 def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Classifier | None:
     """Fit to about ``documents`` labelled rows; None if the labels don't differ.
 
-    A document is poor if its quality is 0 or it is toxic; null labels say nothing.
+    A document is poor if its quality is 0 or it is toxic; null labels say
+    nothing. Rows that repeat an id count once, as poor if any label says so.
     """
     poor = (F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)
-    marked = labels.where(F.coalesce("quality", "toxic").isNotNull()).select(F.col("doc_id").alias("_id"), poor.alias("_poor"))
-    share = min(1.0, documents / max(marked.count(), 1))
-    chosen = marked.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1e6))
+    marked = labels.where(F.coalesce("quality", "toxic").isNotNull()).groupBy(F.col("doc_id").alias("_id")).agg(F.max(poor).alias("_poor"))
+    chosen = marked.where(in_sample(min(1.0, documents / max(marked.count(), 1)), "_id"))
     # The sample is bounded by ``documents``, so the texts need no shuffle.
-    rows = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "_poor").collect()
+    rows = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).groupBy("_id").agg(F.min("text").alias("text"), F.max("_poor").alias("_poor")).collect()
     verdicts = np.array([r._poor for r in rows], float)
     if not 0 < verdicts.sum() < len(verdicts):
         return None
@@ -166,7 +166,8 @@ def judge(docs: DataFrame, labels: DataFrame, site: str = "source", section: str
 
 def keep_sound(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
     """Only the documents whose probability of being poor is below ``limit``, in their own columns."""
-    return judge(docs, labels).where(F.col("_poor") < limit).select(*docs.columns)
+    rows, unpack = set_aside(docs, "doc_id", "text", "source", "lang")
+    return unpack(judge(rows, labels).where(F.col("_poor") < limit))
 
 
 def judge_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:

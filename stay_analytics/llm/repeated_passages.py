@@ -280,10 +280,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     earlier than each other, and each gets a row. A null doc_id counts as -1.
     An empty table gives no rows.
     """
+    # A name longer than all others can't clash.
+    filler = "_" * (1 + max(map(len, docs.columns)))
     # A key that can't be null lets both joins use one shuffle of the texts.
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
-        F.struct(F.lit(True).alias("_"), *[c for c in docs.columns if c not in ("doc_id", "text")]).alias("rest"),
+        F.struct(F.lit(True).alias(filler), *[f"`{c}`" for c in docs.columns if c not in ("doc_id", "text")]).alias("rest"),
     )
     spans = repeated_word_spans(texts, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     rows = texts.join(spans.hint("shuffle_hash"), "doc_id", "left")
@@ -299,7 +301,7 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
     goes. ``n_chars`` follows the text if there is such a column.
     """
     cut = remove_repeated_passages(docs, window).where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
-    columns = {c: F.col(f"rest.`{c}`").alias(c) for c in docs.columns}
+    columns = {c: F.col("rest").getField(c).alias(c) for c in docs.columns}
     columns |= {"doc_id": F.col("doc_id"), "text": F.col("kept_text").alias("text")}
     if "n_chars" in columns:
         columns["n_chars"] = F.length("kept_text").cast(docs.schema["n_chars"].dataType).alias("n_chars")

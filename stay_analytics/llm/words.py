@@ -7,13 +7,13 @@ Python loop, and compare hashes instead of strings.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Bytes of text taken at a time, so that the 64-bit arrays stay small.
@@ -53,6 +53,18 @@ def text_frame(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     )
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Pack all columns but those ``used`` into one, ``rest``, so that no name clashes; also what unpacks them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    packed = docs.select(*[c for c in docs.columns if c in used], F.struct(*(others or [F.lit(True).alias("none")])).alias("rest"))
+    return packed, lambda rows: rows.select(*[F.col(c) if c in used else F.col("rest").getField(c).alias(c) for c in docs.columns])
+
+
+def in_sample(share: float, *key: str) -> Column:
+    """Whether a row is in a sample of about this share, by a 64-bit hash of its key."""
+    return F.xxhash64(*key) <= F.lit(min(int((2 * share - 1) * 2**63), 2**63 - 1))
+
+
 def keep_batches_small(spark: SparkSession) -> None:
     """Send texts to Python workers in batches of a thousand rows, for the rest of the session.
 

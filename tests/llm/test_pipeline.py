@@ -42,3 +42,20 @@ def test_benchmark_passages_are_cut_out(spark, tmp_path):
     kept = [(1, f"É! {long}\n(), {long} "), (3, rows[2][1]), (None, f". {long}"), (4, "")]
     found = _run(corpus_pipeline.remove_contaminated, spark, rows, str(tmp_path))
     assert found == sorted(((i, t, len(t)) for i, t in kept), key=str)
+
+
+def test_columns_with_clashing_names_and_empty_tables(spark, tmp_path):
+    """Every stage hands on columns named like its own, and takes a table without rows."""
+    rng = random.Random(8)
+    odd = ["_", "_evidence", "_id", "spans", "has_id", "rest", "place", "node", "a.b"]
+    texts = [" ".join(_make(rng, 80)) for _ in range(6)]
+    docs = spark.createDataFrame([(i, t, "en", None, len(t), *[f"{c}{i}" for c in odd]) for i, t in enumerate(texts)], ", ".join([DOCS, *[f"`{c}` string" for c in odd]]))
+    spark.createDataFrame([(1, " ".join(_make(rng, 20)))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([(i, i % 2, 0) for i in range(6)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns, name
+        kept = sorted(map(tuple, found.collect()))
+        assert set(kept) <= set(map(tuple, docs.collect())) and (name == "quality" or len(kept) == 6), name
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0, name
+    assert corpus_pipeline.pack(spark, docs.limit(0), str(tmp_path)).count() == 0

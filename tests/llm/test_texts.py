@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from stay_analytics.llm import decontamination, language_id, language_model, near_duplicates, packing, quality, repeated_passages, search
 
@@ -112,6 +113,17 @@ def test_benchmark_overlap(spark, docs):
     assert {k: (r.n_words, r.n_hit, r["items"], r.contaminated) for k, r in _by_id(result).items()} == expected
 
 
+def test_benchmark_of_several_automata(spark, docs, monkeypatch):
+    """Repeated rows and rows without an id keep a result each, the same as with one automaton."""
+    texts = _texts()
+    items = spark.createDataFrame([(i, " ".join((texts[i] or "").split()[5:30])) for i in range(12)], "item_id long, text string")
+    some = docs.where("doc_id < 12").unionAll(docs.where("doc_id < 3")).unionAll(docs.where("doc_id IN (4, 5)").withColumn("doc_id", F.lit(None).cast("long")))
+    results = lambda: sorted(map(str, decontamination.benchmark_overlap(some, items).collect()))
+    one = results()
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 500)
+    assert results() == one and len(one) == 17
+
+
 def test_search_finds_what_scoring_every_document_finds(spark, tmp_path):
     """As registered, over enough documents for many blocks, of which some are skipped."""
     folder, rng = str(tmp_path / "index"), random.Random(6)
