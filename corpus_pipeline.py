@@ -22,17 +22,23 @@ from stay_analytics.llm.words import keep_batches_small
 from stay_analytics.session import checkpoint_root
 
 
+def _has_id(columns: list[str]) -> str:
+    """Name of the column that tells documents with an id; longer than all others, so it can't clash."""
+    return "has_id" + "_" * max(map(len, columns))
+
+
 def _with_keys(docs: DataFrame) -> DataFrame:
-    """Give documents without an id a key of their own as ``doc_id``; ``has_id`` tells them apart.
+    """Give documents without an id a key of their own as ``doc_id``; one more column tells them apart.
 
     These rows are stored, so that each keeps its key when it is read again.
     """
     unnamed = docs.where("doc_id IS NULL").withColumn("doc_id", F.xxhash64(F.monotonically_increasing_id(), "text")).checkpoint()
-    return docs.where("doc_id IS NOT NULL").withColumn("has_id", F.lit(True)).unionByName(unnamed.withColumn("has_id", F.lit(False)))
+    flag = _has_id(docs.columns)
+    return docs.where("doc_id IS NOT NULL").withColumn(flag, F.lit(True)).unionByName(unnamed.withColumn(flag, F.lit(False)))
 
 
 def _without_keys(docs: DataFrame, columns: list[str]) -> DataFrame:
-    return docs.withColumn("doc_id", F.when(F.col("has_id"), F.col("doc_id"))).select(*columns)
+    return docs.withColumn("doc_id", F.when(F.col(_has_id(columns)), F.col("doc_id"))).select(*[f"`{c}`" for c in columns])
 
 
 def reject_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +51,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep the first document of each group of near-duplicates, one with an id if there is any."""
     keep_batches_small(spark)
     keyed = _with_keys(docs)
-    groups = group_near_duplicates(keyed).join(keyed.where("NOT has_id").select("doc_id", F.lit(1).alias("unnamed")), "doc_id", "left")
+    groups = group_near_duplicates(keyed).join(keyed.where(~F.col(_has_id(docs.columns))).select("doc_id", F.lit(1).alias("unnamed")), "doc_id", "left")
     firsts = groups.groupBy("group_id").agg(F.min(F.struct(F.coalesce("unnamed", F.lit(0)).alias("unnamed"), "doc_id")).alias("first")).select("first.doc_id")
     return _without_keys(keyed.join(firsts, "doc_id", "left_semi"), docs.columns)
 
