@@ -241,21 +241,21 @@ def join_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
 
 
-def _with_marked_nodes(marks):
-    def with_marked_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_marked_copies(marks):
+    def with_marked_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(_marked(marks.value, batch.column("node").to_numpy())))
+            yield batch.select(["node", "text"]).filter(pa.array(_marked(marks.value, batch.column("copy").to_numpy())))
 
-    return with_marked_nodes
+    return with_marked_copies
 
 
 def _texts_of(texts: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One text for each node of the pairs; most others are left out before the shuffle."""
+    """One text for each node of the pairs; most others, copies too, are left out before the shuffle."""
     wanted = pairs.select("a").unionAll(pairs.select("b")).toDF("node").distinct()
-    marks = texts.sparkSession.sparkContext.broadcast(_marks(wanted))
-    firsts = members.join(wanted, "node", "left_semi").select("node", "doc_id")
-    near = texts.mapInArrow(_with_marked_nodes(marks), texts.schema).dropDuplicates(["node", "doc_id"])
-    return near.join(firsts, ["node", "doc_id"], "left_semi").select("node", "text").checkpoint()
+    copy = F.xxhash64("node", "doc_id").alias("copy")
+    marks = texts.sparkSession.sparkContext.broadcast(_marks(members.join(wanted, "node", "left_semi").select(copy)))
+    near = texts.select("node", "text", copy).mapInArrow(_with_marked_copies(marks), "node long, text string")
+    return near.dropDuplicates(["node"]).checkpoint()
 
 
 def similar_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
