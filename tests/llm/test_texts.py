@@ -204,7 +204,7 @@ def test_language_model_scores(docs):
         r = found[i]
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held[i], len(own), sum(counts[w] > 0 for w in own), total)
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 0.1) / norm) for w in own), rel_tol=1e-9)
-        assert -math.inf < r.score < 0
+        assert r.base_score + len(own) * math.log10(language_model.COUNT_SHARE) - 1e-6 <= r.score < 0
 
 
 def test_quality_rejects_marked_words_only(spark):
