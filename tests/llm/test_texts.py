@@ -9,9 +9,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from stay_analytics.llm.words import keep_batches_small
 from stay_analytics.llm import decontamination, language_id, language_model, near_duplicates, packing, quality, repeated_passages, search
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -179,6 +181,14 @@ def test_packing_round_trip(spark, docs):
         assert at <= 128 and at.bit_count() == 1  # full, or a power of two
 
 
+def test_large_rows_go_to_workers_a_few_at_a_time(spark):
+    """Index segments with their queries are such rows."""
+    keep_batches_small(spark)
+    sizes = lambda batches: (pa.record_batch([pa.array([b.nbytes])], ["size"]) for b in batches)
+    found = spark.range(0, 20, 1, 1).selectExpr("repeat('a', 3000000) AS text").mapInArrow(sizes, "size long").collect()
+    assert max(r["size"] for r in found) < 13_000_000
+
+
 def test_languages_of_held_out_texts(spark):
     """Two made-up languages with their own syllables."""
     rng = random.Random(3)
