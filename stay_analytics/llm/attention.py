@@ -102,15 +102,25 @@ def from_row(row: np.ndarray) -> dict[str, np.ndarray]:
     return {k: part.reshape(SHAPES[k]).astype(np.float32) for k, part in zip(SHAPES, np.split(row, cuts))}
 
 
+def steps_once(length: int) -> int:
+    """Training steps that see every window of a sequence."""
+    return -(-(length // CONTEXT + 1) // BATCH)
+
+
 def train(model: Model, ids: np.ndarray, steps: int, rate: float) -> Model:
-    """Fit the weights further to one long sequence of ids, with Adam."""
+    """Fit the weights further to one long sequence of ids, with Adam.
+
+    Windows come in a random order, and none a second time before all others; ``steps_once`` is enough for each.
+    """
     if len(ids) <= CONTEXT + 1:
         return model
     rng = np.random.default_rng(len(ids))
     embeddings, classes, w = model.embeddings, model.classes, dict(model.weights)
+    starts = np.r_[np.arange(0, len(ids) - CONTEXT - 1, CONTEXT), len(ids) - CONTEXT - 1]
+    order = np.concatenate([rng.permutation(starts) for _ in range(-(-steps * BATCH // len(starts)))])
     first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     for step in range(1, steps + 1):
-        at = rng.integers(0, len(ids) - CONTEXT, BATCH)[:, None] + np.arange(CONTEXT)
+        at = order[(step - 1) * BATCH : step * BATCH, None] + np.arange(CONTEXT)
         x, own, target = embeddings[ids[at]], classes[ids[at]], classes[ids[at + 1]]
         query, key, value, attention, state, logits = _forward(x, own, w)
         error = _softmax(logits)

@@ -3,8 +3,8 @@
 A word's probability mixes two models: a causal self-attention over subword
 ids, which knows the words before it, and the word's share of all training
 words. Words, subwords and their neighbours are counted over the whole corpus.
-The attention's weights start from a sample and are then fitted further in
-every task to a fixed share of its texts, and averaged. Counts of the most
+The attention's weights start from some texts and are then fitted in every task
+to all of its texts, and averaged. Counts of the most
 frequent words go to all tasks. The others are joined by word.
 """
 
@@ -24,8 +24,6 @@ from stay_analytics.llm.words import Words, blocks, in_sample, mix, split_words
 
 # The weights start from about so many documents, chosen by hash.
 START_DOCUMENTS, START_STEPS = 2_500, 2_000
-# Share of all training documents that the weights are then fitted to.
-FITTED_SHARE = 1 / 32
 # Words whose counts every task holds; 16 bytes each.
 FREQUENT_WORDS = 300_000
 # A task forgets the subwords of words when it has more than so many; about 50 bytes each.
@@ -108,7 +106,7 @@ def _trainer(shared, ranks_path: str):
         subwords = Subwords(ranks_path)
         for batch in blocks(batches, size=2_000_000):
             ids = subwords.sequence(split_words(batch.column("text"), lower=True))
-            model = attention.train(model, ids, -(-len(ids) // (attention.BATCH * attention.CONTEXT)), 0.0005)
+            model = attention.train(model, ids, attention.steps_once(len(ids)), 0.0005)
             total += len(ids)
         if total:
             row = attention.to_row(model.weights).astype(float) * total
@@ -121,7 +119,7 @@ def fit_attention(texts: DataFrame, table: np.ndarray, ranks_path: str, document
     """Fit the weights to texts with a distinct ``row``, given the neighbours of all ids.
 
     About ``documents`` texts give the first weights. Each task then fits them to
-    its part of ``FITTED_SHARE`` of all texts, and the results are averaged by length.
+    every text of its part, and the results are averaged by length.
     """
     share = min(1.0, documents / max(texts.count(), 1))
     sample = texts.where(in_sample(share, "row")).select("text").toArrow().combine_chunks().to_batches()
@@ -129,7 +127,7 @@ def fit_attention(texts: DataFrame, table: np.ndarray, ranks_path: str, document
     parts = [subwords.sequence(split_words(batch.column("text"), lower=True)) for batch in blocks(sample)]
     model = attention.train(attention.start(table), np.concatenate(parts or [np.zeros(0, np.int64)]), START_STEPS, 0.01)
     shared = texts.sparkSession.sparkContext.broadcast(model)
-    fitted = texts.where(in_sample(FITTED_SHARE, "row")).select("text").mapInArrow(_trainer(shared, ranks_path), "place long, weight double, ids long")
+    fitted = texts.select("text").mapInArrow(_trainer(shared, ranks_path), "place long, weight double, ids long")
     mean = fitted.groupBy("place").agg((F.sum("weight") / F.sum("ids")).alias("weight")).toPandas().sort_values("place")
     return model._replace(weights=attention.from_row(mean["weight"].to_numpy())) if len(mean) else model
 

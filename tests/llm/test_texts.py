@@ -217,6 +217,29 @@ def test_language_model_scores(docs):
         assert r.base_score + len(own) * math.log10(language_model.COUNT_SHARE) - 1e-6 <= r.score < 0
 
 
+def test_language_model_learns_from_every_text(spark, monkeypatch):
+    """Another text in any one row gives other weights."""
+    import numpy as np
+
+    from stay_analytics.llm import attention
+
+    monkeypatch.setattr(language_model, "START_STEPS", 2)
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS_FILE)
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(["one", "two", "three", "four", "of", "the"], k=100)) for _ in range(12)]
+    table = np.ones((packing.load_encoder(ranks).max_token_value + 2, 2 * attention.NEIGHBOURS), np.float32)
+    table += np.random.default_rng(1).random(table.shape, np.float32)
+
+    def weights(changed):
+        rows = [(i, text if i != changed else text[::-1]) for i, text in enumerate(texts)]
+        model = language_model.fit_attention(spark.createDataFrame(rows, "row long, text string").coalesce(1), table, ranks, documents=0)
+        return attention.to_row(model.weights)
+
+    same = weights(None)
+    assert np.array_equal(same, weights(None))
+    assert not any(np.array_equal(same, weights(row)) for row in (0, 5, 11))
+
+
 def test_quality_rejects_marked_words_only(spark):
     """Poor texts hold a made-up word that sound texts lack."""
     rng = random.Random(5)
