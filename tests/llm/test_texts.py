@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -147,6 +148,19 @@ def test_search_finds_what_scoring_every_document_finds(spark, tmp_path):
         assert found[query] == best
 
 
+def test_search_sums_only_the_first_copies_of_a_text(monkeypatch):
+    texts = ["red apple pie"] * 400 + ["red apple pie pie"] * 3 + ["green pear", "blue plum"] * 300
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    segment = search.Segment(search._arrays(next(search._index(iter([batch])))), 2.5)
+    sums = []
+    monkeypatch.setattr(search.math, "fsum", lambda values: sums.append(sum(values)) or sums[-1])
+    _, terms, _, _ = search._texts_terms(pa.array(["apple pie"]))
+    query = (np.searchsorted(segment.terms, terms), np.ones(2))
+    found = segment.best(*query, segment.common_scores([query])[0], 5)
+    assert [doc for _, doc in found] == [400, 401, 402, 0, 1]
+    assert len(sums) <= 10
+
+
 def test_packing_round_trip(spark, docs):
     from tokenizers import Tokenizer
 
