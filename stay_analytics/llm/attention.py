@@ -40,19 +40,20 @@ def _causal() -> np.ndarray:
     return np.where(distance < 0, -1e9, -0.02 * distance).astype(np.float32)
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(-1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(-1, keepdims=True)
-    return x
+def _odds(state: np.ndarray, classes: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
+    """How likely each class is to come next, not yet divided by the sum. Within these limits no sum can vanish or overflow."""
+    logits = state @ w["out"]
+    logits += w["after"][classes]
+    np.clip(logits, -60, 60, out=logits)
+    return np.exp(logits, out=logits)
 
 
-def _forward(x: np.ndarray, classes: np.ndarray, w: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
-    """Attention and the logits of the next id's class, for a batch of windows."""
-    query, key, value = x @ w["query"], x @ w["key"], x @ w["value"]
-    attention = _softmax(query @ key.transpose(0, 2, 1) + _causal())
-    state = np.concatenate([attention @ value, x], -1)
-    return query, key, value, attention, state, state @ w["out"] + w["after"][classes]
+def _attend(query: np.ndarray, key: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """How much each id of a window attends to those up to it, not yet divided by the sum."""
+    attention = query @ np.ascontiguousarray(key.transpose(0, 2, 1))
+    np.clip(attention, -60, 60, out=attention)
+    attention += bias
+    return np.exp(attention, out=attention)
 
 
 def count_neighbours(table: np.ndarray, ids: np.ndarray) -> None:
@@ -96,10 +97,15 @@ def to_row(weights: dict[str, np.ndarray]) -> np.ndarray:
     return np.concatenate([weights[k].ravel() for k in SHAPES])
 
 
+def _views(row: np.ndarray) -> dict[str, np.ndarray]:
+    """The weights within a row; a change to either changes both."""
+    cuts = np.cumsum([a * b for a, b in SHAPES.values()])[:-1]
+    return {k: part.reshape(SHAPES[k]) for k, part in zip(SHAPES, np.split(row, cuts))}
+
+
 def from_row(row: np.ndarray) -> dict[str, np.ndarray]:
     """The weights that ``to_row`` put in a row."""
-    cuts = np.cumsum([a * b for a, b in SHAPES.values()])[:-1]
-    return {k: part.reshape(SHAPES[k]).astype(np.float32) for k, part in zip(SHAPES, np.split(row, cuts))}
+    return _views(row.astype(np.float32))
 
 
 def steps_once(length: int) -> int:
@@ -115,28 +121,43 @@ def train(model: Model, ids: np.ndarray, steps: int, rate: float) -> Model:
     if len(ids) <= CONTEXT + 1:
         return model
     rng = np.random.default_rng(len(ids))
-    embeddings, classes, w = model.embeddings, model.classes, dict(model.weights)
     starts = np.r_[np.arange(0, len(ids) - CONTEXT - 1, CONTEXT), len(ids) - CONTEXT - 1]
     order = np.concatenate([rng.permutation(starts) for _ in range(-(-steps * BATCH // len(starts)))])
-    first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
+    id_classes, bias, ones = model.classes[ids], _causal(), np.ones(CLASSES, np.float32)
+    # All weights lie in one row, and so do their slopes.
+    row = to_row(model.weights)
+    w, slope = _views(row), np.zeros_like(row)
+    slopes, first, second = _views(slope), np.zeros_like(row), np.zeros_like(row)
     for step in range(1, steps + 1):
         at = order[(step - 1) * BATCH : step * BATCH, None] + np.arange(CONTEXT)
-        x, own, target = embeddings[ids[at]], classes[ids[at]], classes[ids[at + 1]]
-        query, key, value, attention, state, logits = _forward(x, own, w)
-        error = _softmax(logits)
-        np.put_along_axis(error, target[..., None], np.take_along_axis(error, target[..., None], -1) - 1, -1)
-        error /= target.size
-        flat = error.reshape(-1, CLASSES)
-        slope = {"out": state.reshape(-1, 2 * WIDTH).T @ flat, "after": np.eye(CLASSES, dtype=np.float32)[own.ravel()].T @ flat}
-        mixed = (error @ w["out"].T)[..., :WIDTH]
-        through = mixed @ value.transpose(0, 2, 1)
-        scores = attention * (through - (through * attention).sum(-1, keepdims=True))
-        for name, part in (("query", scores @ key), ("key", scores.transpose(0, 2, 1) @ query), ("value", attention.transpose(0, 2, 1) @ mixed)):
-            slope[name] = x.reshape(-1, WIDTH).T @ part.reshape(-1, WIDTH)
-        for k, g in slope.items():
-            first[k] = 0.9 * first[k] + 0.1 * g
-            second[k] = 0.99 * second[k] + 0.01 * g * g
-            w[k] = w[k] - rate * (1 - step / (steps + 1)) * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
+        x, own = model.embeddings[ids[at]], id_classes[at].ravel()
+        flat = x.reshape(-1, WIDTH)
+        query, key, value = ((flat @ w[k]).reshape(x.shape) for k in ("query", "key", "value"))
+        attention = _attend(query, key, bias)
+        attention /= (attention @ ones[:CONTEXT])[..., None]
+        # Sort ids by class, so that a class's slopes are sums of neighbouring rows.
+        by_class = np.argsort(own.astype(np.uint8), kind="stable")
+        own, target = own[by_class], id_classes[at + 1].ravel()[by_class]
+        state = np.concatenate([attention @ value, x], -1).reshape(-1, 2 * WIDTH)[by_class]
+        error = _odds(state, own, w)
+        total = error @ ones
+        error[np.arange(len(own)), target] -= total
+        # Rows still have to be divided by their sums; what they are multiplied with is smaller.
+        share = 1 / (len(own) * total)
+        np.matmul((state * share[:, None]).T, error, out=slopes["out"])
+        ends = np.cumsum(np.bincount(own, minlength=CLASSES)).tolist()
+        for k, (begin, end) in enumerate(zip([0, *ends], ends)):
+            np.dot(share[begin:end], error[begin:end], out=slopes["after"][k])
+        mixed = np.empty_like(x)
+        mixed.reshape(-1, WIDTH)[by_class] = (error @ w["out"][:WIDTH].T) * share[:, None]
+        through = mixed @ np.ascontiguousarray(value.transpose(0, 2, 1))
+        through -= ((through * attention) @ ones[:CONTEXT])[..., None]
+        through *= attention
+        for name, part in (("query", through @ key), ("key", through.transpose(0, 2, 1) @ query), ("value", attention.transpose(0, 2, 1) @ mixed)):
+            np.matmul(flat.T, part.reshape(-1, WIDTH), out=slopes[name])
+        first += 0.1 * (slope - first)
+        second += 0.01 * (slope * slope - second)
+        row -= rate * (1 - step / (steps + 1)) / (1 - 0.9**step) * first / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     return model._replace(weights=w)
 
 
@@ -150,30 +171,21 @@ def score(model: Model, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     counts = [windows(b - a - 1) + a for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
     per = [len(x) for x in counts]
     starts, ends, begins = np.concatenate(counts), np.repeat(bounds[1:], per), np.repeat(bounds[:-1], per)
-    w, bias = model.weights, _causal()
+    w, bias, ones = model.weights, _causal(), np.ones(CLASSES, np.float32)
     # What each id contributes, computed once.
-    scaled = np.concatenate([model.embeddings @ w[k] for k in ("query", "key", "value")], 1)
-    direct = w["out"][WIDTH:]
+    scaled = np.concatenate([model.embeddings @ w[k] for k in ("query", "key", "value")] + [model.embeddings], 1)
+    id_classes = model.classes[ids]
     for i in range(0, len(starts), WINDOWS_TOGETHER):
         some = slice(i, i + WINDOWS_TOGETHER)
         at = starts[some, None] + np.arange(CONTEXT)
         fresh = at + 1 < ends[some, None]
         fresh[starts[some] != begins[some], :OVERLAP] = False
-        own = ids[np.minimum(at, len(ids) - 1)]
-        parts = scaled[own]
-        attention = parts[..., :WIDTH] @ parts[..., WIDTH : 2 * WIDTH].transpose(0, 2, 1)
-        # Within these limits no sum can vanish or overflow.
-        np.clip(attention, -60, 60, out=attention)
-        attention += bias
-        np.exp(attention, out=attention)
-        mixed = attention @ parts[..., 2 * WIDTH :]
-        mixed /= attention.sum(-1, keepdims=True)
-        place, own = at[fresh] + 1, own[fresh]
-        logits = mixed[fresh] @ w["out"][:WIDTH]
-        logits += model.embeddings[own] @ direct
-        logits += w["after"][model.classes[own]]
-        target = ids[place]
-        chosen = logits[np.arange(len(target)), model.classes[target]]
-        np.exp(np.minimum(logits, 60, out=logits), out=logits)
-        out[place] = chosen - np.log(logits.sum(-1)) + model.within[target]
+        parts = scaled[ids[np.minimum(at, len(ids) - 1)]]
+        query, key, value = (parts[..., k * WIDTH : (k + 1) * WIDTH] for k in range(3))
+        attention = _attend(query, key, bias)
+        # The value's place takes what is attended to, beside the id's own embedding.
+        parts[..., 2 * WIDTH : 3 * WIDTH] = attention @ value / (attention @ ones[:CONTEXT])[..., None]
+        place, state = at[fresh] + 1, parts[fresh, 2 * WIDTH :]
+        odds, target = _odds(state, id_classes[place - 1], w), id_classes[place]
+        out[place] = np.log(odds[np.arange(len(target)), target] / (odds @ ones)) + model.within[ids[place]]
     return out
