@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,13 @@ from pyspark.sql import functions as F
 
 from stay_analytics.llm import attention
 from stay_analytics.llm.packing import RANKS_FILE, load_encoder
-from stay_analytics.llm.words import Words, blocks, in_sample, mix, split_words
+from stay_analytics.llm.words import Places, Words, blocks, in_sample, mix, split_words
 
 # The weights start from about so many documents, chosen by hash.
 START_DOCUMENTS, START_STEPS = 2_500, 2_000
 # Words whose counts every task holds; 16 bytes each.
 FREQUENT_WORDS = 300_000
-# A task forgets the subwords of words when it has more than so many; about 50 bytes each.
+# A Python worker forgets the subwords of words when it has more than so many; about 50 bytes each.
 KEPT_WORDS = 500_000
 # Share of the word counts in the mixture.
 COUNT_SHARE = 0.5
@@ -35,7 +36,7 @@ PART = "row long, doc_id long, held_out boolean, word long, subwords double, n_t
 
 
 class Subwords:
-    """Subword ids of words, each with a space before it. Words keep their ids from one block of texts to the next."""
+    """Subword ids of words, each with a space before it. Each distinct word is encoded once and then looked up."""
 
     def __init__(self, ranks_path: str) -> None:
         self.encoder = load_encoder(ranks_path)
@@ -44,54 +45,65 @@ class Subwords:
         self._forget()
 
     def _forget(self) -> None:
-        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.places, self.ids = Places(np.zeros(0, np.uint64)), np.zeros(0, np.int64)
         self.first, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _learn(self, words: Words, hashes: np.ndarray, one: np.ndarray) -> None:
-        """Encode words that aren't known yet; ``one`` has a place of each."""
-        at = np.searchsorted(self.hashes, hashes)
-        new = np.r_[self.hashes, np.uint64(0)][at] != hashes
-        new |= at == len(self.hashes)
-        if not new.any():
-            return
-        at, one = at[new], one[new]
+        """Encode distinct words that aren't known yet; ``one`` has a place of each."""
         texts = [words.data[a:b].tobytes().decode() for a, b in zip(words.starts[one].tolist(), words.ends[one].tolist())]
         ids = self.encoder.encode_to_numpy(" " + " ".join(texts), disallowed_special=()).astype(np.int64)
         first = np.flatnonzero(self.begins[ids])
         if len(first) != len(texts):  # a rare kind of space within a word
             lists = [self.encoder.encode_ordinary(" " + text) for text in texts]
             ids, first = np.concatenate([np.array(x) for x in lists]), np.cumsum([0, *map(len, lists[:-1])])
-        self.hashes = np.insert(self.hashes, at, hashes[new])
+        at = np.searchsorted(self.places.hashes, hashes)
+        self.places = Places(np.insert(self.places.hashes, at, hashes))
         self.size = np.insert(self.size, at, np.diff(np.r_[first, len(ids)]))
         self.first = np.insert(self.first, at, first + len(self.ids))
         self.ids = np.r_[self.ids, ids]
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Subword ids of all words in order, and how many each word has."""
-        if len(self.hashes) > KEPT_WORDS:
+        if len(self.places.hashes) > KEPT_WORDS:
             self._forget()
-        distinct, one, number = np.unique(words.hashes, return_index=True, return_inverse=True)
-        self._learn(words, distinct, one)
-        at = np.searchsorted(self.hashes, distinct)[number]
-        count = self.size[at]
-        return self.ids[np.repeat(self.first[at] - np.cumsum(count) + count, count) + np.arange(count.sum())], count
-
-    def sequence(self, words: Words) -> np.ndarray:
+        at, found = self.places.find(words.hashes)
+        if not found.all():
+            new = np.flatnonzero(~found)
+            distinct, one = np.unique(words.hashes[new], return_index=True)
+            self._learn(words, distinct, new[one])
+            at, _ = self.places.find(words.hashes)
+        count = self.size.take(at)
+        return self.ids.take(np.repeat(self.first.take(at) - np.cumsum(count) + count, count) + np.arange(count.sum())), count
+
+    def sequence(self, parts: list[Words]) -> np.ndarray:
         """Subword ids of all texts in one sequence, with an end id before the first and after each."""
-        ids, count = self.encode(words)
-        begin = np.r_[0, np.cumsum(count)]
-        return np.r_[self.end, np.insert(ids, begin[words.first[1:]], self.end)]
+        sequence = [np.array([self.end])]
+        for words in parts:
+            ids, count = self.encode(words)
+            sequence.append(np.insert(ids, np.r_[0, np.cumsum(count)][words.first[1:]], self.end))
+        return np.concatenate(sequence)
+
+
+@lru_cache(1)
+def _subwords(ranks_path: str) -> Subwords:
+    """Subwords that a Python worker keeps from one task to the next."""
+    return Subwords(ranks_path)
+
+
+def _parts(batch: pa.RecordBatch) -> list[Words]:
+    """The words of a batch, split in parts that are quick to work on."""
+    return [split_words(part.column("text"), lower=True) for part in blocks(iter([batch]))]
 
 
 def _counter(ranks_path: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(ranks_path)
+        subwords = _subwords(ranks_path)
         table = np.zeros((subwords.end + 1, 2 * attention.NEIGHBOURS), np.int32)
-        for batch in blocks(batches, size=2_000_000):
-            words = split_words(batch.column("text"), lower=True)
-            found, number = np.unique(words.hashes, return_counts=True)
+        for batch in blocks(batches, size=4_000_000):
+            parts = _parts(batch)
+            found, number = np.unique(np.concatenate([words.hashes for words in parts]), return_counts=True)
             yield pa.record_batch([pa.array(np.ones(len(found), bool)), pa.array(found.view(np.int64)), pa.array(number)], ["is_word", "word", "count"])
-            attention.count_neighbours(table, subwords.sequence(words))
+            attention.count_neighbours(table, subwords.sequence(parts))
         cells = np.flatnonzero(table)
         for at in range(0, len(cells), 100_000):
             some = cells[at : at + 100_000]
@@ -103,9 +115,9 @@ def _counter(ranks_path: str):
 def _trainer(shared, ranks_path: str):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, total = shared.value, 0
-        subwords = Subwords(ranks_path)
+        subwords = _subwords(ranks_path)
         for batch in blocks(batches, size=2_000_000):
-            ids = subwords.sequence(split_words(batch.column("text"), lower=True))
+            ids = subwords.sequence(_parts(batch))
             model = attention.train(model, ids, attention.steps_once(len(ids)), 0.0005)
             total += len(ids)
         if total:
@@ -123,8 +135,8 @@ def fit_attention(texts: DataFrame, table: np.ndarray, ranks_path: str, document
     """
     share = min(1.0, documents / max(texts.count(), 1))
     sample = texts.where(in_sample(share, "row")).select("text").toArrow().combine_chunks().to_batches()
-    subwords = Subwords(ranks_path)
-    parts = [subwords.sequence(split_words(batch.column("text"), lower=True)) for batch in blocks(sample)]
+    subwords = _subwords(ranks_path)
+    parts = [subwords.sequence(_parts(batch)) for batch in blocks(sample)]
     model = attention.train(attention.start(table), np.concatenate(parts or [np.zeros(0, np.int64)]), START_STEPS, 0.01)
     shared = texts.sparkSession.sparkContext.broadcast(model)
     fitted = texts.select("text").mapInArrow(_trainer(shared, ranks_path), "place long, weight double, ids long")
@@ -149,15 +161,13 @@ def word_scores(model: attention.Model, ids: np.ndarray, count: np.ndarray, firs
 def _scorer(shared, ranks_path: str):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known, counts, end_count, total, distinct = shared.value
-        subwords = Subwords(ranks_path)
+        subwords, places = _subwords(ranks_path), Places(known)
         norm = total + 0.1 * (distinct + 1)
-        # Larger blocks repeat more words, and each distinct word is encoded once.
-        for batch in blocks(batches, size=2_000_000):
+        for batch in blocks(batches):
             words = split_words(batch.column("text"), lower=True)
-            n, rows = len(words.hashes), batch.num_rows
+            rows = batch.num_rows
             logs, last = word_scores(model, *subwords.encode(words), words.first, subwords.end)
-            at = np.minimum(np.searchsorted(known, words.hashes), max(len(known) - 1, 0))
-            frequent = known[at] == words.hashes if len(known) else np.zeros(n, bool)
+            at, frequent = places.find(words.hashes)
             text = np.repeat(np.arange(rows), np.diff(words.first))
             own, count = text[frequent], counts[at[frequent]] if len(known) else np.zeros(0)
             mixed = lambda c, log: np.log10(COUNT_SHARE * (c + 0.1) / norm + (1 - COUNT_SHARE) * np.exp(log))

@@ -254,6 +254,32 @@ def test_language_model_learns_from_every_text(spark, monkeypatch):
     assert not any(np.array_equal(same, weights(row)) for row in (0, 5, 11))
 
 
+def test_language_model_encodes_words_once(monkeypatch):
+    """A worker that has met all words of a text encodes none of them again in its next task."""
+    import pyarrow as pa
+
+    learned, learn = [], language_model.Subwords._learn
+    monkeypatch.setattr(language_model.Subwords, "_learn", lambda self, words, hashes, one: learned.append(len(hashes)) or learn(self, words, hashes, one))
+    count = lambda: list(language_model._counter(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS_FILE))(iter([pa.record_batch([pa.array(["zqone zqtwo zqone", None, "zqthree"])], ["text"])])))
+    first = count()
+    assert learned == [3]
+    assert count() == first and learned == [3]
+
+
+def test_places_of_hashes():
+    """Hashes that share a cell of the table, or are missing, are told apart."""
+    import numpy as np
+
+    from stay_analytics.llm.words import Places
+
+    hashes = np.array([0, 1, 7, 2**63, 2**63 + 5, 2**64 - 2], np.uint64)
+    asked = np.array([7, 2, 2**63 + 5, 2**64 - 1, 0, 2**62, 2**64 - 2, 1], np.uint64)
+    at, found = Places(hashes).find(asked)
+    assert found.tolist() == [True, False, True, False, True, False, True, True]
+    assert at[found].tolist() == [2, 4, 0, 5, 1]
+    assert not Places(hashes[:0]).find(asked)[1].any()
+
+
 def test_quality_rejects_marked_words_only(spark):
     """Poor texts hold a made-up word that sound texts lack."""
     rng = random.Random(5)
