comparable_listings: meet only listings within reach of the k-th nearest

Symptom: comparable_listings wrote sorted pairs of listings to disk because each listing met over a thousand others to find its ten nearest.
Evidence: Over 60,000 listings the last join gave out 70.3 million pairs. They were sorted in 12 tasks, which spilled 703 MB.
Fix: Each listing first meets those in the smallest cube around it that holds k others. The k-th nearest of them limits the second join, which then keeps only pairs within that distance.
Effect: at 1 GB of input CPU 1352 -> 501 s, shuffle 2.92 -> 1.75 GB, spill 0.17 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 847 -> 336 MB; at 6 GB of input CPU 8240 -> 1659 s, shuffle 18.11 -> 10.18 GB, spill 85.30 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 112 -> 10 s, peak JVM execution memory of a task 1023 -> 655 MB; with hot keys, at 1 GB of input CPU 1290 -> 465 s, shuffle 2.92 -> 1.75 GB, spill 0.17 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 847 -> 336 MB.

@@ -32,11 +32,11 @@ def comparable_listings(listings: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` nearest listings of the same room type and size that have a price, nearest first.
 
     Only nearby listings meet. The globe lies in a grid of cubes, on levels of
-    doubling size. Around each listing the smallest cube that holds ``k`` others
-    tells how far away the last of them can be; then the cubes of twice that size
-    around it hold all that are as near. So the join grows with the number of
-    listings, not with the size of a city. Of listings at one spot only the
-    first ``k + 1`` ids can be anyone's comparables.
+    doubling size. Each listing first meets those in the smallest cube around it
+    that holds ``k`` others. The ``k``-th nearest of these tells how far away a
+    comparable can be at most; then the listing meets all within that reach. So
+    the join grows with the number of listings, not with the size of a city. Of
+    listings at one spot only the first ``k + 1`` ids can be anyone's comparables.
     """
     kind = ["room_type", "accommodates"]
     current = _current(listings, "latitude", "longitude", *kind)
@@ -63,25 +63,34 @@ def comparable_listings(listings: DataFrame, k: int = 10) -> DataFrame:
         .join(full, [*kind, "level", *cubes])
         .groupBy(*kind, *[F.col(f"own_{c}").alias(c) for c in cubes]).agg(F.min("level").alias("level"))
     )
-    # Twice the edge reaches further than the diagonal and the metre that rounding may hide.
-    search = placed.join(enough, [*kind, *cubes], "left").withColumn("level", F.least(F.coalesce("level", F.lit(CUBE_LEVELS)) + 1, F.lit(CUBE_LEVELS)))
-    reach = F.expr(f"shiftleft({SMALLEST_CUBE_M}, level)")
-    for c in axes:
-        edge = lambda side: F.floor((F.col(c) + side * reach * 0.999) / reach)
-        search = search.withColumn(f"c{c}", F.explode(F.sequence(edge(-1), edge(1))))
     offered = priced.select(
         levels, *kind, *cubes, F.col("id").alias("comparable_id"), F.col("price_num").alias("comparable_price"),
         F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"),
     ).select("level", *kind, *at_level, "comparable_id", "comparable_price", "lat_b", "lon_b")
     distance = great_circle_m(F.col("latitude"), F.col("longitude"), F.col("lat_b"), F.col("lon_b"))
-    # Each row meets hundreds, so as many tasks as usual join them, not as few as would hold the rows.
+    cube = [*kind, "level", *cubes]
+    # Each row meets dozens, so as many tasks as usual join them, not as few as would hold the rows.
     tasks = int(listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    near = (
-        search.select("id", *kind, "level", *cubes, "latitude", "longitude").repartition(tasks, *kind, "level", *cubes)
-        .join(offered, [*kind, "level", *cubes])
-        .where(F.col("id") != F.col("comparable_id"))
-        .select("id", "comparable_id", distance.alias("distance_m"), "comparable_price")
+    meet = lambda rows: rows.repartition(tasks, *cube).join(offered, cube).where(F.col("id") != F.col("comparable_id"))
+
+    own = placed.join(enough, [*kind, *cubes], "left").withColumn("level", F.coalesce("level", F.lit(CUBE_LEVELS)))
+    own = own.select("id", *kind, "level", *at_level, "latitude", "longitude")
+    # A listing's rows share its cube, so ranking them needs no further shuffle.
+    in_cube = Window.partitionBy(*cube, "id").orderBy("distance_m")
+    search = (
+        meet(own).withColumn("distance_m", distance)
+        .withColumn("nth", F.row_number().over(in_cube)).where(F.col("nth") <= k)
+        .groupBy(*cube, "id", "latitude", "longitude").agg(F.max("distance_m").alias("reach"))
     )
+    # Cubes at least twice as wide as the reach, so that few of them cover it. The metre is for rounded distances.
+    reach = F.col("reach") + 1
+    level = F.ceil(F.log2(reach / SMALLEST_CUBE_M)).cast("int") + 1
+    search = search.withColumn("level", F.greatest(F.lit(0), F.least(level, F.lit(CUBE_LEVELS))))
+    edge = F.expr(f"shiftleft({SMALLEST_CUBE_M}, level)")
+    for c, a in axes.items():
+        centre = (1 + a) * EARTH_RADIUS_M
+        search = search.withColumn(f"c{c}", F.explode(F.sequence(F.floor((centre - reach) / edge), F.floor((centre + reach) / edge))))
+    near = meet(search).where(distance <= F.col("reach")).select("id", "comparable_id", distance.alias("distance_m"), "comparable_price")
     order = Window.partitionBy("id").orderBy("distance_m", "comparable_id")
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "id", "rank", "comparable_id", "distance_m", "comparable_price"
