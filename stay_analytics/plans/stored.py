@@ -81,6 +81,15 @@ def newest_number(spark: SparkSession, table_dir: str) -> int | None:
     return _number(versions[-1]) if versions else None
 
 
+def partition_numbers(spark: SparkSession, table_dir: str, column: str) -> list[int]:
+    """Values of a table's whole-number partition column, read from the names of its folders."""
+    fs, hpath = _fs_and_path(spark, table_dir)
+    if not fs.exists(hpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{column}="))
+
+
 def write_next(spark: SparkSession, rows: DataFrame, table_dir: str, number: int | None = None) -> DataFrame:
     """Write ``rows`` as the next version of a table, or as version ``number``, and return it as read back."""
     if number is None:

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stay_analytics.operators.snapshots import latest_by_key
-from stay_analytics.plans.stored import newest_number, read_newest, write_next
-from stay_analytics.sources.tables import path_exists
+from stay_analytics.plans.stored import newest_number, partition_numbers, read_newest, write_next
 
 BATCH_COLUMN = "batch_id"
 
@@ -38,19 +37,15 @@ def merge_changes(spark: SparkSession, table_dir: str, keys: Sequence[str], orde
     """Merge the changes since the last version into the keyed table and return it.
 
     Of a key's rows that with the greatest ``order_col`` stays: the batch
-    number for running aggregates, a time for snapshots. None before the first
-    batch.
+    number for running aggregates, a time for snapshots. Changes that are in the
+    last version aren't read again. None before the first batch.
     """
     rows_dir, changes_dir = f"{table_dir}/rows", f"{table_dir}/changes"
-    if not path_exists(spark, changes_dir):
-        return None
-    changes = spark.read.parquet(changes_dir)
-    newest = changes.agg(F.max(BATCH_COLUMN)).first()[0]
     merged = newest_number(spark, rows_dir)
-    if newest is None or newest == merged:
+    batches = [n for n in partition_numbers(spark, changes_dir, BATCH_COLUMN) if merged is None or n > merged]
+    if not batches:
         return read_newest(spark, rows_dir)
+    changes = spark.read.option("basePath", changes_dir).parquet(*[f"{changes_dir}/{BATCH_COLUMN}={n}" for n in batches])
     if merged is not None:
-        changes = changes.where(F.col(BATCH_COLUMN) > merged).unionByName(
-            read_newest(spark, rows_dir).withColumn(BATCH_COLUMN, F.lit(merged))
-        )
-    return write_next(spark, latest_by_key(changes, keys, order_col).drop(BATCH_COLUMN), rows_dir, newest)
+        changes = changes.unionByName(read_newest(spark, rows_dir).withColumn(BATCH_COLUMN, F.lit(merged)))
+    return write_next(spark, latest_by_key(changes, keys, order_col).drop(BATCH_COLUMN), rows_dir, batches[-1])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import uuid
 
@@ -113,6 +114,31 @@ def test_sentiment_and_monthly(spark, odd_dir, run_dir):
     assert rows(monthly) == rows(review_ops.monthly_review_counts(reviews).drop("distinct_reviews"))
 
 
+def test_a_later_run_reads_only_changes_since_the_last(spark, odd_dir, run_dir):
+    reviews = read_reviews(spark, odd_dir)
+    landing, table, ckpt = (os.path.join(run_dir, n) for n in ("landing", "table", "ckpt"))
+    days = [r[0] for r in reviews.select(F.to_date("scraped_at").alias("d")).distinct().orderBy("d").collect()]
+    land(reviews, "scraped_at", landing, days[:2])
+    sj.stream_review_sentiment(spark, landing, table, ckpt, max_files_per_trigger=1).collect()
+    changes = glob.glob(f"{table}/changes/*/*.parquet")
+    assert changes
+    for name in changes:  # damaged on purpose: reading one of them fails
+        with open(name, "wb") as file:
+            file.write(b"not a parquet file")
+    land(reviews, "scraped_at", landing, days[2:])
+    got = sj.stream_review_sentiment(spark, landing, table, ckpt, max_files_per_trigger=1)
+    assert rows(got) == rows(sj.running_sentiment(reviews))
+    assert rows(sj.stream_review_sentiment(spark, landing, table, ckpt)) == rows(got)
+
+
+def test_sentiment_without_any_comment_is_an_empty_table(spark, odd_dir, run_dir):
+    silent = read_reviews(spark, odd_dir).withColumn("comments", F.lit(None).cast("string"))
+    land(silent, "scraped_at", f"{run_dir}/landing")
+    got = sj.stream_review_sentiment(spark, f"{run_dir}/landing", f"{run_dir}/t", f"{run_dir}/c")
+    assert got.collect() == []
+    assert got.dtypes == [("listing_id", "bigint"), ("scored_rows", "bigint"), ("average_sentiment", "double")]
+
+
 def test_latest_listings(spark, odd_dir, run_dir):
     listings = read_listings(spark, odd_dir)
     landing = os.path.join(run_dir, "landing")
